@@ -232,7 +232,9 @@ def with_parent(nodes: DataFrame, keys=DOC_KEYS) -> DataFrame:
         *keys, F.col("node_id").alias("parent_id"),
         F.col("kind").alias("parent_kind"), F.col("name").alias("parent_name"),
     )
-    return nodes.select(*keys, "node_id", "parent_id").join(parents, keys + ["parent_id"], "left")
+    return nodes.select(*keys, "node_id", "parent_id").join(parents, keys + ["parent_id"], "left").select(
+        *keys, "node_id", "parent_id", "parent_kind", "parent_name"
+    )
 
 
 def max_depth(nodes: DataFrame) -> int:

@@ -498,7 +498,8 @@ def leaf_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     el = N.element_paths(nodes)
     has_el_child = nodes.filter(F.col("kind") == "element").select(*KEYS, F.col("parent_id").alias("node_id")).distinct()
     leaves = el.join(has_el_child, KEYS + ["node_id"], "left_anti")
-    vals = leaves.join(N.element_values(nodes), KEYS + ["node_id"]).withColumn("v", TX.trim_xml_space(F.col("value")))
+    values = N.element_values(nodes).withColumnRenamed("value", "element_value")
+    vals = leaves.join(values, KEYS + ["node_id"]).withColumn("v", TX.trim_xml_space(F.col("element_value")))
     numeric = F.col("v").try_cast("decimal(38,10)").isNotNull()
     stamp = F.col("v").try_cast("timestamp").isNotNull() & ~numeric
     return vals.groupBy("path").agg(

@@ -62,6 +62,13 @@ def work_dir(spark: SparkSession) -> str:
         if base:
             sc.setCheckpointDir(base)
             base = sc.getCheckpointDir()
+    if not base and sc.master.startswith("local"):
+        # A single-machine session (tests, notebooks) has no shared file
+        # system to name, so a private folder of this process serves.
+        base = tempfile.mkdtemp(prefix="xmlyard-work-")
+        spark.conf.set("spark.checkpoint.dir", base)
+        sc.setCheckpointDir(base)
+        base = sc.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir to a folder every "
@@ -78,15 +85,9 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage at a reliable checkpoint.
 
-    With a checkpoint directory this is ``checkpoint(eager=True)``: the rows
-    live in the shared folder and survive executor loss. Without one the
-    frame is persisted instead, which keeps the lineage so lost blocks are
-    recomputed.
+    The rows are written to the shared work folder with
+    ``checkpoint(eager=True)``, so they survive the loss of the executors
+    that computed them and later stages never re-run the Python parse.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None):
-        work_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-    df = df.persist()
-    df.count()
-    return df
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
