@@ -24,6 +24,7 @@ from ..operators import edits, nodes as N, xmldoc
 from ..operators.records import RecordSpec, read_spec, typed, utc_date
 from ..operators.serialize import serialize_nodes
 from ..session import materialize, new_output_dir, read_table
+from ..sinks import versions as V
 from ..sources.batches import map_rows
 
 EVENT_SPEC = "events"
@@ -163,56 +164,44 @@ def event_rows(candidates: DataFrame, spec: RecordSpec) -> DataFrame:
 
 
 EVENT_COLUMNS = ["msg_id", "revision", "event_id", "event_type", "user_id", "event_time", "os", "amount", "currency", "props"]
-
-
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-    return sorted(n for n in names if n.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS")))
-
-
-def read_state(spark: SparkSession, target: str) -> DataFrame | None:
-    v = _versions(spark, target)
-    return spark.read.parquet(f"{target}/{v[-1]}") if v else None
+STATE_COLUMNS = ["msg_id", "revision", "received_at", "xml", "ok", "error"] + EVENT_COLUMNS[2:]
 
 
 def merge_events(spark: SparkSession, target: str, incoming: DataFrame, version: int | None = None) -> DataFrame:
-    """Upsert checked candidates into the target by ``msg_id``.
+    """Upsert checked candidates into the target table by ``msg_id``.
 
     The target keeps, per message, the winning candidate's ordering key
-    (revision, received_at, text hash) with either its event columns or a
+    (revision, received_at, text) with either its event columns or a
     quarantine flag, so a lower revision arriving later never replaces a
     higher one and a malformed newest revision hides older good ones.
-    Every merge writes a new version folder; rerunning a merge with the same
-    input reproduces the same rows. Returns the published events.
+    Each merge writes version ``version`` of the target from the newest
+    version below it, so merging the same input again reproduces the same
+    rows. Quarantined messages go to ``<target>/quarantine`` beside it.
+    Returns the full state as written.
     """
-    state_cols = ["msg_id", "revision", "received_at", "xml_hash", "ok", "error"] + EVENT_COLUMNS[2:]
-    inc = incoming.withColumn("xml_hash", F.sha2(F.col("xml"), 256)).select(*state_cols)
-    current = read_state(spark, target)
-    merged = inc if current is None else current.select(*state_cols).unionByName(inc)
-    order = F.struct("revision", "received_at", "xml_hash")
-    best = merged.groupBy("msg_id").agg(F.max_by(F.struct(*state_cols[1:]), order).alias("s")).select("msg_id", "s.*")
-    existing = _versions(spark, target)
-    n = version if version is not None else (int(existing[-1][1:]) + 1 if existing else 0)
-    out = f"{target}/v{n:08d}"
-    best.write.mode("overwrite").parquet(out)
-    state = spark.read.parquet(out)
-    state.filter(~F.col("ok")).select("msg_id", "revision", "error").write.mode("overwrite").parquet(f"{target}/quarantine/v{n:08d}")
-    return published(state)
+    if version is None:
+        version = V.next_version(spark, target)
+    inc = incoming.select(*STATE_COLUMNS)
+    current = V.read_latest(spark, target, before=version)
+    merged = inc if current is None else current.select(*STATE_COLUMNS).unionByName(inc)
+    order = F.struct("revision", "received_at", "xml")
+    best = merged.groupBy("msg_id").agg(F.max_by(F.struct(*STATE_COLUMNS[1:]), order).alias("s")).select("msg_id", "s.*")
+    state = V.write_version(best, target, version)
+    V.write_version(state.filter(~F.col("ok")).select("msg_id", "revision", "error"), f"{target}/quarantine", version)
+    return state
 
 
 def published(state: DataFrame) -> DataFrame:
     return state.filter("ok").select(*EVENT_COLUMNS)
 
 
-def ingest_events(spark: SparkSession, msgs: DataFrame, specs: DataFrame, target: str) -> DataFrame:
+def ingest_events(
+    spark: SparkSession, msgs: DataFrame, specs: DataFrame, target: str, version: int | None = None
+) -> DataFrame:
+    """Merge the latest revision of every message in ``msgs`` into the
+    target and return the target's published events."""
     spec = read_spec(specs, EVENT_SPEC)
-    return merge_events(spark, target, event_rows(latest_candidates(msgs), spec))
+    return published(merge_events(spark, target, event_rows(latest_candidates(msgs), spec), version))
 
 
 def ingest_message_events(spark: SparkSession, folder: str) -> DataFrame:
