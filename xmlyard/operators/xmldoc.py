@@ -331,7 +331,7 @@ class _El:
         self.texts = []
 
 
-def _tree(text: str) -> list[_El]:
+def parse_tree(text: str) -> list[_El]:
     """Top-level elements of a well-formed text as a light element tree.
 
     ``texts`` holds the element's own data runs (blank runs dropped) and
@@ -471,7 +471,7 @@ def extract_records(tops: list[_El], record_path: list[str], columns) -> list[li
 def records_of(text: str, record_path: list[str], columns, unwrap: str | None = None) -> list[list]:
     """Parse ``text`` and return its records; ``unwrap`` names a synthetic
     wrapper root whose children stand in for the top-level elements."""
-    tops = _tree(text)
+    tops = parse_tree(text)
     if unwrap is not None and len(tops) == 1 and tops[0].name == unwrap:
         tops = tops[0].children
     return extract_records(tops, record_path, columns)

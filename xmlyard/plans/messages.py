@@ -23,7 +23,7 @@ from ..functions import text as TX
 from ..operators import edits, nodes as N, xmldoc
 from ..operators.records import RecordSpec, read_spec, typed, utc_date
 from ..operators.serialize import serialize_nodes
-from ..session import materialize, new_output_dir, read_table
+from ..session import by_document, materialize, new_output_dir, read_table
 from ..sinks import versions as V
 from ..sources.batches import map_rows
 
@@ -45,6 +45,12 @@ def message_nodes(spark: SparkSession, folder: str, carry: tuple[str, ...] = ())
     return N.shred_documents(message_documents(messages(spark, folder)), KEYS, "xml", carry)
 
 
+def partitioned_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The node table partitioned by document and kept for jobs that make
+    several passes over it (self-joins, window plus aggregate)."""
+    return by_document(message_nodes(spark, folder), KEYS)
+
+
 # --------------------------------------------------------------------------
 # validation
 # --------------------------------------------------------------------------
@@ -78,11 +84,32 @@ def quarantine(docs: DataFrame) -> DataFrame:
     )
 
 
+SPLIT_SCHEMA = T.StructType(
+    [
+        T.StructField("msg_id", T.LongType()),
+        T.StructField("revision", T.IntegerType()),
+        T.StructField("xml", T.StringType()),
+        T.StructField("ok", T.BooleanType()),
+        T.StructField("error", T.StringType()),
+        T.StructField("line", T.IntegerType()),
+        T.StructField("column", T.IntegerType()),
+    ]
+)
+
+
+def _split_row(row):
+    ok, error, line, col, _ = xmldoc.check(row["xml"])
+    yield (row["msg_id"], row["revision"], row["xml"], ok, error, line, col)
+
+
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that are not well-formed XML, with the first error's place;
-    writes the quarantine and the parsable messages as two tables."""
+    writes the quarantine and the parsable messages as two tables.
+
+    Each distinct text is checked once; the text travels with its verdict,
+    so no join back to the feed is needed."""
     variants = messages(spark, folder).select(*KEYS, "xml").distinct()
-    checked = materialize(check_messages(variants).join(variants, KEYS))
+    checked = materialize(map_rows(variants, _split_row, SPLIT_SCHEMA))
     out = new_output_dir(spark, "messages-split")
     bad = checked.filter(~F.col("ok")).select(
         *KEYS, F.lit("malformed_xml").alias("status"), "error", "line", "column"
@@ -150,17 +177,46 @@ def latest_candidates(msgs: DataFrame) -> DataFrame:
     )
 
 
+def _checked_records_fn(spec: RecordSpec):
+    """One parse per candidate: well-formedness, root name and the spec
+    values of its single record."""
+    record_path = list(spec.record_path)
+    columns = xmldoc.compile_columns(record_path, spec.paths)
+    empty = (None,) * len(spec.columns)
+
+    def fn(row):
+        text = row["xml"]
+        head = (row["msg_id"], row["revision"], row["received_at"], text)
+        if text is None:
+            yield head + (False, "no text") + empty
+            return
+        try:
+            tops = xmldoc.parse_tree(text)
+        except xmldoc.XmlReject as e:
+            where = f" at line {e.line}, column {e.column}" if e.line is not None else ""
+            yield head + (False, f"{e}{where}") + empty
+            return
+        if not tops or tops[0].name != record_path[0]:
+            yield head + (False, f"root is not {record_path[0]}") + empty
+            return
+        records = xmldoc.extract_records(tops, record_path, columns)
+        yield head + (True, None) + (tuple(records[0]) if records else empty)
+
+    return fn
+
+
 def event_rows(candidates: DataFrame, spec: RecordSpec) -> DataFrame:
-    """Candidates checked and flattened: ``ok`` rows carry the spec columns;
-    the others (malformed, or a root other than ``event``) carry the error."""
-    checked = check_messages(candidates).select(*KEYS, "ok", "root", "error")
-    flat = flatten(candidates, spec)
-    root = spec.record_path[0]
-    joined = candidates.join(checked, KEYS).join(flat, KEYS, "left")
-    good = F.col("ok") & (F.col("root") == root)
-    return joined.withColumn("ok", good).withColumn(
-        "error", F.when(~good & F.col("error").isNull(), F.concat(F.lit("root is not "), F.lit(root))).otherwise(F.col("error"))
+    """Candidates checked and flattened in one Python pass: ``ok`` rows carry
+    the typed spec columns; the others (malformed, or a root other than the
+    record's) carry the error."""
+    schema = T.StructType(
+        [candidates.schema[c] for c in ("msg_id", "revision", "received_at", "xml")]
+        + [T.StructField("ok", T.BooleanType()), T.StructField("error", T.StringType())]
+        + [T.StructField(f"v{i}", T.StringType()) for i in range(len(spec.columns))]
     )
+    raw = map_rows(candidates.select("msg_id", "revision", "received_at", "xml"), _checked_records_fn(spec), schema)
+    cols = [typed(F.col(f"v{i}"), c.data_type).alias(c.name) for i, c in enumerate(spec.columns)]
+    return raw.select("msg_id", "revision", "received_at", "xml", "ok", "error", *cols)
 
 
 EVENT_COLUMNS = ["msg_id", "revision", "event_id", "event_type", "user_id", "event_time", "os", "amount", "currency", "props"]
@@ -288,7 +344,7 @@ def filter_node_kinds(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_children(spark: SparkSession, folder: str) -> DataFrame:
     """Children named ``TAGS`` (ASCII case folded) of every root element."""
-    nodes = materialize(message_nodes(spark, folder))
+    nodes = partitioned_nodes(spark, folder)
     roots = nodes.filter((F.col("depth") == 1) & (F.col("kind") == "element"))
     return N.select_children(nodes, roots, "TAGS", case_sensitive=False).select(*KEYS, "parent_id", "node_id", "name")
 
@@ -306,7 +362,7 @@ def extract_prolog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_children(spark: SparkSession, folder: str) -> DataFrame:
-    return N.count_children(materialize(message_nodes(spark, folder)))
+    return N.count_children(partitioned_nodes(spark, folder))
 
 
 def count_attributes(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,19 +370,19 @@ def count_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def element_values(spark: SparkSession, folder: str) -> DataFrame:
-    return N.element_values(materialize(message_nodes(spark, folder)))
+    return N.element_values(partitioned_nodes(spark, folder))
 
 
 def with_parent(spark: SparkSession, folder: str) -> DataFrame:
-    return N.with_parent(materialize(message_nodes(spark, folder)))
+    return N.with_parent(partitioned_nodes(spark, folder))
 
 
 def with_ancestors(spark: SparkSession, folder: str) -> DataFrame:
-    return N.with_ancestors(materialize(message_nodes(spark, folder)))
+    return N.with_ancestors(partitioned_nodes(spark, folder))
 
 
 def extract_subtrees(spark: SparkSession, folder: str) -> DataFrame:
-    nodes = materialize(message_nodes(spark, folder))
+    nodes = partitioned_nodes(spark, folder)
     roots = (F.col("kind") == "element") & (F.col("name") == "tags")
     return N.extract_subtrees(nodes, roots).drop("attrs")
 
@@ -344,7 +400,7 @@ def with_adjacent_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def serialize_message_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    return serialize_nodes(materialize(message_nodes(spark, folder)))
+    return serialize_nodes(partitioned_nodes(spark, folder))
 
 
 def update_nodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,7 +410,7 @@ def update_nodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    nodes = materialize(message_nodes(spark, folder))
+    nodes = partitioned_nodes(spark, folder)
     hit = (F.col("kind") == "element") & (F.col("name") == "props")
     out = edits.insert_nodes(nodes, hit, "<checked>yes</checked>", "before")
     return out.select(*KEYS, "node_id", "parent_id", "open_seq", "close_seq", "depth", "kind", "name", "value")
@@ -393,7 +449,7 @@ def remove_attributes(spark: SparkSession, folder: str) -> DataFrame:
 def redact_and_reserialize(spark: SparkSession, folder: str) -> DataFrame:
     """Blank every note (its descendants go) and drop every comment, then
     print the documents back as XML."""
-    nodes = materialize(message_nodes(spark, folder))
+    nodes = partitioned_nodes(spark, folder)
     no_notes = edits.remove_nodes(nodes, (F.col("kind") == "element") & (F.col("name") == "note"), "children")
     clean = edits.remove_nodes(no_notes, F.col("kind") == "comment", "node")
     return serialize_nodes(clean)
@@ -466,7 +522,7 @@ def repair_xml(spark: SparkSession, folder: str, wrap_root: str = "wrapped") ->
 def element_path_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per element path: occurrences, documents, most per document, and
     elements without children. Two-level aggregate, both map-side combined."""
-    nodes = materialize(message_nodes(spark, folder))
+    nodes = partitioned_nodes(spark, folder)
     el = N.element_paths(nodes)
     per_doc = el.groupBy("path", *KEYS).agg(
         F.count(F.lit(1)).alias("c"),
@@ -483,7 +539,7 @@ def element_path_profile(spark: SparkSession, folder: str) -> DataFrame:
 def leaf_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     """For leaf element paths: how many values are blank, numeric, or
     timestamps, and how many distinct non-blank values occur."""
-    nodes = materialize(message_nodes(spark, folder))
+    nodes = partitioned_nodes(spark, folder)
     el = N.element_paths(nodes)
     has_el_child = nodes.filter(F.col("kind") == "element").select(*KEYS, F.col("parent_id").alias("node_id")).distinct()
     leaves = el.join(has_el_child, KEYS + ["node_id"], "left_anti")
@@ -503,7 +559,7 @@ def leaf_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_content_text(spark: SparkSession, folder: str) -> DataFrame:
     """Full text of elements with mixed content (own text next to child
     elements): all descendant data and CDATA joined in document order."""
-    nodes = materialize(message_nodes(spark, folder))
+    nodes = partitioned_nodes(spark, folder)
     kids = nodes.filter(F.col("parent_id").isNotNull()).groupBy(*KEYS, F.col("parent_id").alias("node_id")).agg(
         F.max(F.when(F.col("kind") == "data", 1)).alias("_t"), F.max(F.when(F.col("kind") == "element", 1)).alias("_e")
     )

@@ -14,6 +14,7 @@ import tempfile
 import threading
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
@@ -77,6 +78,20 @@ def work_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def by_document(df: DataFrame, keys) -> DataFrame:
+    """Hash-partition a per-document table once by its document key and keep
+    it (memory, spilling to disk) for the several passes a job makes over it.
+
+    Every later aggregate, window or join keyed by the document key plus
+    more columns then runs inside these partitions without another shuffle:
+    Spark accepts a partitioning on a subset of the grouping keys, and for
+    joins ``spark.sql.requireAllClusterKeysForCoPartition=false`` lets both
+    sides keep it. Lost blocks are recomputed from the lineage.
+    """
+    df.sparkSession.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    return df.repartition(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder under the work folder for one job's output."""
     return f"{work_dir(spark)}/xmlyard/{label}-{uuid.uuid4().hex[:12]}"
