@@ -1,0 +1,38 @@
+"""Jobs whose result plain SQL can state, compared with DuckDB running that
+SQL over the same Parquet tables."""
+
+import duckdb
+import pytest
+from landing_data import write_tables
+
+from xmlyard.plans import landing
+
+
+def duck(folder, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW landed_files AS SELECT * FROM read_parquet('{folder}/landed_files.parquet/*.parquet')"
+                if not folder.endswith("sf0.001") else
+                f"CREATE VIEW landed_files AS SELECT * FROM read_parquet('{folder}/landed_files.parquet')")
+    return con.sql(sql).fetchall()
+
+
+@pytest.fixture(scope="module", params=["made_up", "sf0.001"])
+def folder(request, spark, tmp_path_factory, data_dir):
+    if request.param == "sf0.001":
+        return f"{data_dir}/sf0.001"
+    path = str(tmp_path_factory.mktemp("landing"))
+    write_tables(spark, path)
+    return path
+
+
+def test_file_tree_matches_sql(spark, folder):
+    got = sorted((r.path, r.is_dir, r.length) for r in landing.scan_file_tree(spark, folder).collect())
+    expected = sorted((r[0], r[1], r[2]) for r in duck(folder, landing.FILE_TREE_SQL))
+    assert got == expected
+
+
+def test_file_kinds_match_sql(spark, folder):
+    got = sorted(tuple(r) for r in landing.classify_files(spark, folder).collect())
+    expected = sorted(tuple(r) for r in duck(folder, landing.FILE_KINDS_SQL))
+    assert got == expected

@@ -128,6 +128,31 @@ def count_roots(text: str) -> int:
     return closed[0]
 
 
+def count_top_level_starts(text: str) -> int:
+    """Top-level elements that start after the prolog, counted up to the
+    first error when the text is read as a sequence of roots."""
+    prolog, body = split_prolog(text)
+    p = _parser()
+    depth = [0]
+    starts = [0]
+
+    def start(name, attrs):
+        depth[0] += 1
+        if depth[0] == 2:
+            starts[0] += 1
+
+    def end(name):
+        depth[0] -= 1
+
+    p.StartElementHandler = start
+    p.EndElementHandler = end
+    try:
+        _run(p, prolog + "<r>" + body + "</r>")
+    except XmlReject:
+        pass
+    return starts[0]
+
+
 def fix_ampersands(text: str) -> str:
     """Escape every ``&`` that does not start a predefined entity or a
     character reference, leaving CDATA sections and comments untouched."""
@@ -141,17 +166,15 @@ def wrap_roots(text: str, wrap_root: str) -> str:
 
 def repair(text: str, wrap_root: str | None = "wrapped") -> tuple[str, bool]:
     """Lenient pre-parse repair: escape bare ``&`` and unknown entity
-    references, then wrap several (or no) roots after the prolog.
+    references, then wrap the text after the prolog when it does not hold
+    exactly one root element (several roots, or none).
 
     Returns ``(repaired_text, wrapped)``.
     """
     fixed = fix_ampersands(text)
     if wrap_root is None:
         return fixed, False
-    ok = check(fixed)[0]
-    if ok:
-        return fixed, False
-    if count_roots(fixed) != 1:
+    if count_top_level_starts(fixed) != 1:
         return wrap_roots(fixed, wrap_root), True
     return fixed, False
 
@@ -334,8 +357,9 @@ class _El:
 def parse_tree(text: str) -> list[_El]:
     """Top-level elements of a well-formed text as a light element tree.
 
-    ``texts`` holds the element's own data runs (blank runs dropped) and
-    CDATA sections in document order."""
+    ``texts`` holds the element's own character data runs (blank ones
+    included) and CDATA sections in document order, so joining them gives
+    the element's text exactly."""
     p = _parser()
     tops: list[_El] = []
     stack: list[_El] = []
@@ -346,7 +370,7 @@ def parse_tree(text: str) -> list[_El]:
         if pending:
             s = "".join(pending)
             pending.clear()
-            if stack and s.strip(XML_SPACE):
+            if stack:
                 stack[-1].texts.append(s)
 
     def start(name, attrs):

@@ -28,6 +28,45 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landed_files")
 
 
+# The file tree in plain SQL over the landed_files table (DuckDB dialect):
+# every file, plus every proper directory prefix of a path.
+FILE_TREE_SQL = """
+WITH parts AS (SELECT string_split(path, '/') AS p FROM landed_files),
+dirs AS (
+    SELECT DISTINCT array_to_string(p[1:i], '/') AS path
+    FROM parts, range(1, len(p)) AS t(i)
+)
+SELECT path, false AS is_dir, length, modification_time FROM landed_files
+UNION ALL
+SELECT path, true AS is_dir, NULL AS length, NULL AS modification_time FROM dirs
+"""
+
+# Packaging labels in plain SQL over landed_files (DuckDB dialect).
+FILE_KINDS_SQL = r"""
+WITH f AS (
+    SELECT path,
+           regexp_extract(path, '[^/]*$') AS name,
+           upper(substr(hex(content), 1, 8)) AS head
+    FROM landed_files
+), k AS (
+    SELECT path, name,
+           CASE WHEN head IN ('504B0304', '504B0506') THEN 'zip'
+                WHEN substr(head, 1, 4) = '1F8B' THEN 'gzip'
+                WHEN substr(head, 1, 4) = '1F9D' THEN 'lzw'
+                ELSE 'plain' END AS kind,
+           regexp_matches(name, '(\.gz|-gz|\.z|-z|_z|\.Z)$') AS gz_suffix,
+           lower(name) LIKE '%.zip' AS zip_suffix
+    FROM f
+)
+SELECT path, kind,
+       regexp_replace(name, '(\.gz|-gz|\.z|-z|_z|\.Z)$', '') AS unpacked_name,
+       CASE WHEN kind = 'zip' THEN zip_suffix
+            WHEN kind IN ('gzip', 'lzw') THEN gz_suffix
+            ELSE NOT gz_suffix AND NOT zip_suffix END AS name_agrees
+FROM k
+"""
+
+
 def scan_file_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files plus every directory their paths imply."""
     return FS.scan_file_tree(landed_files(spark, folder))
