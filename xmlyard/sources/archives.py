@@ -112,6 +112,7 @@ def explode_zip_members(files: DataFrame, names=None, case_sensitive: bool = Tru
         lambda row: _zip_members(row, names, case_sensitive),
         MEMBER_SCHEMA,
         max_rows=512,
+        spread_by=("path",),
     )
 
 
@@ -169,6 +170,7 @@ def explode_nested_archives(
         lambda row: _nested(row, max_depth, max_bytes, keep),
         schema,
         max_rows=512,
+        spread_by=("path",),
     )
 
 
@@ -178,11 +180,14 @@ def land_archive_members(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     return explode_nested_archives(files, keep=keep).drop("depth")
 
 
-def write_members(members: DataFrame, path: str, partition_by: str | None = "feed") -> None:
-    """Store unpacked members as Parquet, spread over many files so later
-    jobs read them in parallel instead of one task per archive."""
-    w = members.repartition(F.col("path"), F.col("member_index")).write.mode("errorifexists")
-    w = w.option("maxRecordsPerFile", 2000)
+def write_members(
+    members: DataFrame, path: str, partition_by: str | None = "feed", rows_per_file: int = 2000
+) -> None:
+    """Store unpacked members as Parquet, cut into files of at most
+    ``rows_per_file`` payloads, so later jobs read a large archive's members
+    in parallel instead of one task per archive. Each unpacking task writes
+    its own files; the payloads are not shuffled."""
+    w = members.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
     if partition_by and partition_by in members.columns:
         w = w.partitionBy(partition_by)
     w.parquet(path)
@@ -211,7 +216,7 @@ def read_gzip_payloads(files: DataFrame) -> DataFrame:
     """Gunzip every file whose first bytes are ``1F 8B``: all concatenated
     members as one payload, with a status for junk, checks and truncation."""
     gz = files.filter(is_gzip()).select("path", "content")
-    return map_rows(gz, _gunzip_row, GUNZIP_SCHEMA, max_rows=512)
+    return map_rows(gz, _gunzip_row, GUNZIP_SCHEMA, max_rows=512, spread_by=("path",))
 
 
 HEADER_SCHEMA = T.StructType(
@@ -254,7 +259,7 @@ def list_gzip_headers(files: DataFrame) -> DataFrame:
     gz = files.filter(head_hex("content", 3) == "1F8B08").select(
         "path", F.substring("content", 1, HEADER_PREFIX).alias("head")
     )
-    return map_rows(gz, _header_row, HEADER_SCHEMA)
+    return map_rows(gz, _header_row, HEADER_SCHEMA, spread_by=("path",))
 
 
 # --------------------------------------------------------------------------
@@ -303,7 +308,9 @@ def _entries(row):
 
 def list_zip_entries(files: DataFrame) -> DataFrame:
     """Every central-directory entry of every ZIP file, without inflating."""
-    return map_rows(files.filter(is_zip()).select("path", "content"), _entries, ENTRY_SCHEMA)
+    return map_rows(
+        files.filter(is_zip()).select("path", "content"), _entries, ENTRY_SCHEMA, spread_by=("path",)
+    )
 
 
 SUMMARY_SCHEMA = T.StructType(
@@ -336,7 +343,9 @@ def _summary(row):
 def summarize_archives(files: DataFrame) -> DataFrame:
     """One row per ZIP file, empty archives included: entry count, archive
     comment and stored size totals. Unreadable archives have null counts."""
-    return map_rows(files.filter(is_zip()).select("path", "content"), _summary, SUMMARY_SCHEMA)
+    return map_rows(
+        files.filter(is_zip()).select("path", "content"), _summary, SUMMARY_SCHEMA, spread_by=("path",)
+    )
 
 
 RECONCILE_SCHEMA = T.StructType(
@@ -374,7 +383,7 @@ def reconcile_checksums(files: DataFrame) -> DataFrame:
     """ZIP members whose actual CRC-32 or size differs from the catalog, or
     that cannot be inflated at all (actual values null)."""
     return map_rows(
-        files.filter(is_zip()).select("path", "content"), _reconcile, RECONCILE_SCHEMA
+        files.filter(is_zip()).select("path", "content"), _reconcile, RECONCILE_SCHEMA, spread_by=("path",)
     )
 
 
@@ -413,7 +422,7 @@ def verify_archive_rows(files: DataFrame) -> DataFrame:
         is_gzip() | is_zip() | F.col("path").endswith(".gz") | F.col("path").endswith(".z")
         | F.col("path").endswith(".Z")
     ).select("path", "content")
-    return map_rows(candidates, _verify, VERIFY_SCHEMA)
+    return map_rows(candidates, _verify, VERIFY_SCHEMA, spread_by=("path",))
 
 
 def verify_archives(files: DataFrame) -> DataFrame:
@@ -443,7 +452,7 @@ def decrypt_archives(files: DataFrame, passwords: DataFrame) -> DataFrame:
     """
     zips = files.filter(is_zip()).select("path", "content")
     keyed = zips.join(passwords.select("path", "password"), "path", "left")
-    return map_rows(keyed, _encrypted_members, MEMBER_SCHEMA, max_rows=512)
+    return map_rows(keyed, _encrypted_members, MEMBER_SCHEMA, max_rows=512, spread_by=("path",))
 
 
 # --------------------------------------------------------------------------
@@ -479,7 +488,7 @@ def read_gzip_lines(files: DataFrame, suffix: str | None = ".log.gz") -> DataFra
     src = files
     if suffix:
         src = src.filter(F.col("path").endswith(suffix))
-    return map_rows(src.select("path", "content"), _lines, LINE_SCHEMA)
+    return map_rows(src.select("path", "content"), _lines, LINE_SCHEMA, spread_by=("path",))
 
 
 # --------------------------------------------------------------------------
@@ -508,4 +517,4 @@ def inflate_payloads(
         )
         yield (row[key], payload, status)
 
-    return map_rows(df.select(*cols), fn, schema)
+    return map_rows(df.select(*cols), fn, schema, spread_by=(key,))

@@ -50,16 +50,38 @@ def rows_to_batches(
         yield emit()
 
 
+def spread(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster runs tasks.
+
+    A Python stage cannot be split after it starts, so an input that arrives
+    in fewer partitions than there are cores (a table stored as a few row
+    groups) is hash-partitioned first. Such an input is small by
+    construction, since each partition holds at most
+    ``spark.sql.files.maxPartitionBytes``; an input that already has enough
+    partitions is left alone and never shuffled.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n, *keys) if keys else df.repartition(n)
+
+
 def map_rows(
     df: DataFrame,
     fn: Callable[[dict], Iterable[tuple]],
     schema: StructType,
     max_rows: int = MAX_ROWS,
+    spread_by: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """Apply ``fn`` to every row (as a dict) of ``df`` on the executors."""
+    """Apply ``fn`` to every row (as a dict) of ``df`` on the executors.
+
+    With ``spread_by`` (key columns, possibly empty) a narrow input is first
+    spread over the cluster (see ``spread``)."""
     from ..session import ship_package
 
     ship_package(df.sparkSession)
+    if spread_by is not None:
+        df = spread(df, spread_by)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
