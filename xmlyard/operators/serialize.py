@@ -1,6 +1,6 @@
 """Print the node table back as XML text, one string per document.
 
-Layout follows the source library's printer: one node per line, one tab of
+Layout: one node per line, one tab of
 indent per depth below 1, a newline after every node and one more after
 the document; ``<a/>`` for an element without children; an element whose
 only child is a data node prints it inline. Attribute values take double

@@ -26,7 +26,7 @@ ZIP_MAGICS = (b"PK\x03\x04", b"PK\x05\x06")  # local file header; empty archive
 GZIP_MAGIC = b"\x1f\x8b"
 LZW_MAGIC = b"\x1f\x9d"  # Unix compress
 
-# Suffixes that name a gzip (or compress) layer, as the gunzip tool strips them.
+# Suffixes that name a gzip (or compress) layer; dropping one names the payload.
 GZIP_SUFFIXES = (".gz", "-gz", ".z", "-z", "_z", ".Z")
 
 CHUNK = 1 << 20

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from .archives import is_zip, kind_of
 from .batches import map_rows
 
-# Suffixes the gunzip tool strips to name the unpacked file, in its order.
+# Suffixes that mark a gzip (or compress) file; dropping one names the unpacked file.
 UNPACK_SUFFIX_RE = r"(\.gz|-gz|\.z|-z|_z|\.Z)$"
 
 
