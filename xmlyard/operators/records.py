@@ -72,3 +72,36 @@ def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     local = ts.cast("timestamp_ntz")
     return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), local))
+
+
+# Options for Spark's XML parser that keep text as it is.
+XML_PARSE_OPTIONS = {
+    "ignoreSurroundingSpaces": "false",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
+
+
+def parse_records(df: DataFrame, xml_col: str, schema, options: dict | None = None) -> DataFrame:
+    """XML text of a known shape to a nested struct column ``record`` with
+    Spark's built-in XML parser, entirely in the JVM.
+
+    This is the fast route when the documents are regular. It differs from
+    the spec-driven flattening in ``xmlyard.plans``: a repeated element read
+    into a scalar field keeps the last occurrence (declare such elements as
+    arrays and take element 1), mixed content is returned with child markup,
+    CDATA counts as text, and element names match case-insensitively under
+    Spark's default settings. Rows that do not parse keep their text in
+    ``record._corrupt_record`` when the schema declares that field.
+    """
+    opts = dict(XML_PARSE_OPTIONS)
+    opts.update(options or {})
+    return df.withColumn("record", F.from_xml(F.col(xml_col), schema, opts))
+
+
+def read_xml_files(spark, path: str, row_tag: str, schema, options: dict | None = None) -> DataFrame:
+    """Rows of ``row_tag`` elements straight from large plain XML files, split
+    across tasks by Spark's XML source (no per-file size cap)."""
+    opts = dict(XML_PARSE_OPTIONS)
+    opts.update(options or {})
+    return spark.read.format("xml").option("rowTag", row_tag).options(**opts).schema(schema).load(path)
