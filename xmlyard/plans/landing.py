@@ -251,3 +251,33 @@ def validate_xml(spark: SparkSession, folder: str) -> DataFrame:
     """All decoded landed documents split into parsable ones and rejects."""
     docs = FS.load_documents(A.land_archive_members(landed_files(spark, folder)))
     return validate_documents(docs.filter(F.col("status") == "ok"))
+
+
+def payload_encoding_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads per feed, declared encoding and decode status, with their
+    bytes: finds feeds that send non-UTF-8 or undecodable XML.
+
+    The declared encoding is read in the JVM from the first bytes of each
+    payload (an XML declaration is ASCII in every encoding the feeds use);
+    ``declared_encoding`` is null when there is no declaration, which means
+    UTF-8. Only decoding itself runs in Python.
+    """
+    files = landed_files(spark, folder)
+    members = A.land_archive_members(files, keep=("feed",)).filter(
+        F.col("status").isin("ok", "trailing_garbage")
+    )
+    head = F.decode(F.substring("content", 1, 512), "ISO-8859-1")
+    declared = F.regexp_extract(
+        head, r"^(?:\u00ef\u00bb\u00bf)?<\?xml\s[^>]*?encoding\s*=\s*[\"']([A-Za-z][A-Za-z0-9._\-]*)[\"']", 1
+    )
+    keyed = members.select(
+        "path", "member_index", "feed",
+        F.when(declared != "", F.upper(declared)).alias("declared_encoding"),
+        F.octet_length("content").cast("bigint").alias("bytes"),
+    )
+    docs = FS.load_documents(members).select("path", "member_index", "status")
+    return (
+        keyed.join(docs, ["path", "member_index"])
+        .groupBy("feed", "declared_encoding", "status")
+        .agg(F.count(F.lit(1)).alias("payloads"), F.sum("bytes").cast("bigint").alias("bytes"))
+    )
