@@ -223,7 +223,9 @@ EVENT_COLUMNS = ["msg_id", "revision", "event_id", "event_type", "user_id", "eve
 STATE_COLUMNS = ["msg_id", "revision", "received_at", "xml", "ok", "error"] + EVENT_COLUMNS[2:]
 
 
-def merge_events(spark: SparkSession, target: str, incoming: DataFrame, version: int | None = None) -> DataFrame:
+def merge_events(
+    spark: SparkSession, target: str, incoming: DataFrame, version: int | None = None, unique_keys: bool = False
+) -> DataFrame:
     """Upsert checked candidates into the target table by ``msg_id``.
 
     The target keeps, per message, the winning candidate's ordering key
@@ -233,15 +235,21 @@ def merge_events(spark: SparkSession, target: str, incoming: DataFrame, version:
     Each merge writes version ``version`` of the target from the newest
     version below it, so merging the same input again reproduces the same
     rows. Quarantined messages go to ``<target>/quarantine`` beside it.
-    Returns the full state as written.
+    ``unique_keys`` says ``incoming`` already holds one row per message, so
+    the first version needs no grouping. Returns the full state as written.
     """
     if version is None:
         version = V.next_version(spark, target)
     inc = incoming.select(*STATE_COLUMNS)
     current = V.read_latest(spark, target, before=version)
-    merged = inc if current is None else current.select(*STATE_COLUMNS).unionByName(inc)
     order = F.struct("revision", "received_at", "xml")
-    best = merged.groupBy("msg_id").agg(F.max_by(F.struct(*STATE_COLUMNS[1:]), order).alias("s")).select("msg_id", "s.*")
+    if current is None and unique_keys:
+        best = inc
+    else:
+        merged = inc if current is None else current.select(*STATE_COLUMNS).unionByName(inc)
+        best = merged.groupBy("msg_id").agg(
+            F.max_by(F.struct(*STATE_COLUMNS[1:]), order).alias("s")
+        ).select("msg_id", "s.*")
     state = V.write_version(best, target, version)
     V.write_version(state.filter(~F.col("ok")).select("msg_id", "revision", "error"), f"{target}/quarantine", version)
     return state
@@ -257,7 +265,8 @@ def ingest_events(
     """Merge the latest revision of every message in ``msgs`` into the
     target and return the target's published events."""
     spec = read_spec(specs, EVENT_SPEC)
-    return published(merge_events(spark, target, event_rows(latest_candidates(msgs), spec), version))
+    rows = event_rows(latest_candidates(msgs), spec)
+    return published(merge_events(spark, target, rows, version, unique_keys=True))
 
 
 def ingest_message_events(spark: SparkSession, folder: str) -> DataFrame:
