@@ -121,3 +121,9 @@ def test_unpack_nested_lineage_limits_and_empty():
     assert list(C.unpack_nested(empty_zip(), "e.zip")) == []
     assert list(C.unpack_nested(b"", "zero.xml")) == [([], [], 0, b"", "ok", None)]
     assert list(C.unpack_nested(b"\x1f\x9d\x90xx", "a.Z"))[0][4] == "unsupported"
+
+
+def test_gunzip_keep_partial():
+    data = gz(DOC * 50)[:-40]
+    payload, status, _ = C.gunzip(data, keep_partial=True)
+    assert status == "truncated" and payload and (DOC * 50).startswith(payload)

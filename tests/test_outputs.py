@@ -63,3 +63,14 @@ def test_write_xml_documents(spark, msg_folder):
     files = glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/**/events-xml-*/part-*", recursive=True)
     text = "".join(open(f, encoding="utf-8").read() for f in files)
     assert "<events>" in text and "<event>" in text and "a&amp;b" in text
+
+
+def test_xml_gzip_output(spark, scratch):
+    from xmlyard.sinks.xml import read_xml, write_xml
+
+    df = spark.createDataFrame([(1, "a&b"), (2, None)], "id bigint, v string")
+    write_xml(df, f"{scratch}/x", "rows", "row", compression="gzip")
+    files = glob.glob(f"{scratch}/x/part-*")
+    assert files and all(f.endswith(".gz") for f in files)
+    back = sorted(tuple(r) for r in read_xml(spark, f"{scratch}/x", "row", df.schema).collect())
+    assert back == [(1, "a&b"), (2, None)]

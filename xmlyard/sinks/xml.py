@@ -13,16 +13,19 @@ from pyspark.sql.types import StructType
 
 
 def write_xml(
-    df: DataFrame, path: str, root_tag: str, row_tag: str, mode: str = "errorifexists"
+    df: DataFrame,
+    path: str,
+    root_tag: str,
+    row_tag: str,
+    mode: str = "errorifexists",
+    compression: str | None = None,
 ) -> None:
-    """Write ``df`` as XML files, one ``root_tag`` document per task."""
-    (
-        df.write.mode(mode)
-        .format("xml")
-        .option("rootTag", root_tag)
-        .option("rowTag", row_tag)
-        .save(path)
-    )
+    """Write ``df`` as XML files, one ``root_tag`` document per task;
+    ``compression`` may be ``gzip``."""
+    w = df.write.mode(mode).format("xml").option("rootTag", root_tag).option("rowTag", row_tag)
+    if compression:
+        w = w.option("compression", compression)
+    w.save(path)
 
 
 def read_xml(spark: SparkSession, path: str, row_tag: str, schema: StructType) -> DataFrame:

@@ -207,16 +207,17 @@ GUNZIP_SCHEMA = T.StructType(
 )
 
 
-def _gunzip_row(row):
-    payload, status, error = C.gunzip(row["content"])
-    yield (row["path"], payload, status, error)
+def read_gzip_payloads(files: DataFrame, content: str = "content", keep_partial: bool = False) -> DataFrame:
+    """Gunzip every row whose ``content`` starts ``1F 8B``: all concatenated
+    members as one payload, with a status for junk, checks and truncation.
+    With ``keep_partial`` a truncated file keeps the bytes read so far."""
+    gz = files.filter(is_gzip(content)).select("path", F.col(content).alias("content"))
 
+    def fn(row):
+        payload, status, error = C.gunzip(row["content"], keep_partial=keep_partial)
+        yield (row["path"], payload, status, error)
 
-def read_gzip_payloads(files: DataFrame) -> DataFrame:
-    """Gunzip every file whose first bytes are ``1F 8B``: all concatenated
-    members as one payload, with a status for junk, checks and truncation."""
-    gz = files.filter(is_gzip()).select("path", "content")
-    return map_rows(gz, _gunzip_row, GUNZIP_SCHEMA, max_rows=512, spread_by=("path",))
+    return map_rows(gz, fn, GUNZIP_SCHEMA, max_rows=512, spread_by=("path",))
 
 
 HEADER_SCHEMA = T.StructType(

@@ -115,7 +115,9 @@ def parse_gzip_header(data: bytes, pos: int = 0) -> GzipHeader:
     return GzipHeader(bool(flags & 0x01), mtime, os_byte, extra, name, comment, p)
 
 
-def gunzip(data: bytes, max_bytes: int | None = None) -> tuple[bytes | None, str, str | None]:
+def gunzip(
+    data: bytes, max_bytes: int | None = None, keep_partial: bool = False
+) -> tuple[bytes | None, str, str | None]:
     """Inflate every concatenated gzip member of ``data``.
 
     Returns ``(payload, status, error)``. ``payload`` is set for ``ok`` and
@@ -123,7 +125,8 @@ def gunzip(data: bytes, max_bytes: int | None = None) -> tuple[bytes | None, str
     start another member). A wrong trailer CRC gives ``bad_checksum``, a wrong
     length ``bad_length``; data that ends early gives ``truncated``; bad
     deflate data ``corrupt``; more than ``max_bytes`` of output
-    ``limit_exceeded``.
+    ``limit_exceeded``. With ``keep_partial`` a ``truncated`` result still
+    carries the bytes inflated before the data ended.
     """
     data = bytes(data)
     out = bytearray()
@@ -170,6 +173,8 @@ def gunzip(data: bytes, max_bytes: int | None = None) -> tuple[bytes | None, str
             if data[pos : pos + 2] != GZIP_MAGIC:
                 return bytes(out), "trailing_garbage", f"{n - pos} bytes after the last member"
     except ContainerError as e:
+        if keep_partial and e.status == "truncated":
+            return bytes(out), e.status, str(e)
         return None, e.status, str(e)
     except zlib.error as e:
         return None, "corrupt", f"bad deflate data: {e}"
