@@ -55,35 +55,6 @@ def partitioned_nodes(spark: SparkSession, folder: str) -> DataFrame:
 # validation
 # --------------------------------------------------------------------------
 
-CHECK_SCHEMA = T.StructType(
-    [
-        T.StructField("msg_id", T.LongType()),
-        T.StructField("revision", T.IntegerType()),
-        T.StructField("ok", T.BooleanType()),
-        T.StructField("root", T.StringType()),
-        T.StructField("error", T.StringType()),
-        T.StructField("line", T.IntegerType()),
-        T.StructField("column", T.IntegerType()),
-    ]
-)
-
-
-def _check_row(row):
-    ok, error, line, col, root = xmldoc.check(row["xml"])
-    yield (row["msg_id"], row["revision"], ok, root, error, line, col)
-
-
-def check_messages(docs: DataFrame) -> DataFrame:
-    return map_rows(docs.select(*KEYS, "xml"), _check_row, CHECK_SCHEMA)
-
-
-def quarantine(docs: DataFrame) -> DataFrame:
-    c = check_messages(docs)
-    return c.filter(~F.col("ok")).select(
-        *KEYS, F.lit("malformed_xml").alias("status"), "error", "line", "column"
-    )
-
-
 SPLIT_SCHEMA = T.StructType(
     [
         T.StructField("msg_id", T.LongType()),

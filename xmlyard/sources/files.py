@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .archives import is_zip, kind_of
+from .archives import kind_of
 from .batches import map_rows
 
 # Suffixes that mark a gzip (or compress) file; dropping one names the unpacked file.
@@ -156,7 +156,3 @@ def load_documents(members: DataFrame) -> DataFrame:
         doc_id_of().alias("doc_id"), "path", "member_index", "content"
     )
     return map_rows(usable, _decode_row, DOC_SCHEMA, max_rows=512)
-
-
-def zip_files(files: DataFrame) -> DataFrame:
-    return files.filter(is_zip())
