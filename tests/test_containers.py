@@ -127,3 +127,10 @@ def test_gunzip_keep_partial():
     data = gz(DOC * 50)[:-40]
     payload, status, _ = C.gunzip(data, keep_partial=True)
     assert status == "truncated" and payload and (DOC * 50).startswith(payload)
+
+
+def test_inflate_stream_empty_input():
+    assert C.inflate_stream(b"", "zlib") == (None, "truncated")
+    assert C.inflate_stream(b"", "raw") == (None, "truncated")
+    assert C.inflate_stream(b"", "gzip") == (None, "truncated")
+    assert C.inflate_stream(b"", "auto") == (None, "bad_header")

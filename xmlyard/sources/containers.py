@@ -200,6 +200,8 @@ def inflate_stream(
         else:
             return None, "bad_header"
     if w == "gzip":
+        if len(data) < 2 and GZIP_MAGIC.startswith(data):
+            return None, "truncated"
         if data[:2] != GZIP_MAGIC:
             return None, "bad_header"
         payload, status, _ = gunzip(data)
@@ -208,7 +210,8 @@ def inflate_stream(
         return payload, status
     if w == "zlib":
         if len(data) < 2:
-            return None, "truncated" if len(data) == 1 and (data[0] & 0x0F) == 8 else "bad_header"
+            # Nothing or only the first header byte arrived: the data ended early.
+            return None, "truncated" if not data or (data[0] & 0x0F) == 8 else "bad_header"
         if (data[0] & 0x0F) != 8 or ((data[0] << 8) | data[1]) % 31 != 0:
             return None, "bad_header"
         wbits = 15
