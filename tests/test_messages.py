@@ -6,7 +6,7 @@ import re
 from decimal import Decimal
 
 import pytest
-from message_data import MESSAGES, write_tables
+from message_data import write_tables
 from pyspark.sql import functions as F
 
 from xmlyard.functions import text as TX
@@ -205,3 +205,20 @@ def test_repair_xml(spark, folder):
     assert got[(5, 1)].repaired == '<event id="5" type="view">fish &amp; chips</event>' and got[(5, 1)].parsable
     assert got[(8, 1)].repaired == "<wrapped><a>1</a><a>2</a></wrapped>" and got[(8, 1)].parsable
     assert not got[(3, 1)].parsable
+
+
+def test_document_operators_over_any_keys(spark):
+    from xmlyard.operators import documents as D
+    from xmlyard.operators.records import ColumnSpec, RecordSpec
+
+    docs = spark.createDataFrame([("a", '<o k="1"><l n="1"/><l n="x"/></o>'), ("b", "<o k='2'/>"), ("c", "<o>&</o>")],
+                                 "doc_id string, xml string")
+    spec = RecordSpec(("o", "l"), (ColumnSpec("k", ("o", "@k"), "bigint"), ColumnSpec("n", ("o", "l", "@n"), "int")))
+    plain = sorted((tuple(r) for r in D.flatten_records(docs, spec).collect()), key=str)
+    assert plain == [("a", 1, 1), ("a", 1, None)]
+    kept = sorted((tuple(r) for r in D.flatten_records(docs, spec, keep_empty=True).collect()), key=str)
+    assert kept == [("a", 1, 1), ("a", 1, None), ("b", 2, None)]
+    checked = {r.doc_id: r.status for r in D.validate_documents(docs).collect()}
+    assert checked == {"a": "ok", "b": "ok", "c": "malformed_xml"}
+    repaired = {r.doc_id: (r.repaired, r.parsable) for r in D.repair_documents(docs).collect()}
+    assert repaired["c"] == ("<o>&amp;</o>", True)

@@ -453,9 +453,15 @@ def compile_columns(record_path: list[str], column_paths: list[list[str]]):
     return out
 
 
-def extract_records(tops: list[_El], record_path: list[str], columns) -> list[list]:
+def extract_records(
+    tops: list[_El], record_path: list[str], columns, keep_empty: bool = False
+) -> list[list]:
     """One list of string values (or None) per record element, in document
-    order. Element values join the element's own text runs and CDATA."""
+    order. Element values join the element's own text runs and CDATA.
+
+    With ``keep_empty`` a parent of the record level that holds no record
+    still gives one row: its own and its ancestors' columns are filled and
+    the record's columns are None."""
     rows = []
 
     def value(anchor_children, anchor, rel, attr):
@@ -469,33 +475,44 @@ def extract_records(tops: list[_El], record_path: list[str], columns) -> list[li
             return _attr(el, attr)
         return "".join(el.texts)
 
+    def emit(chain):
+        row = []
+        for anchor_level, rel, attr in columns:
+            if anchor_level == 0:
+                row.append(value(tops, None, rel, attr))
+            elif anchor_level <= len(chain):
+                anchor = chain[anchor_level - 1]
+                row.append(value(anchor.children, anchor, rel, attr))
+            else:
+                row.append(None)
+        rows.append(row)
+
     def walk(children, level, chain):
         name = record_path[level]
+        found = False
         for el in children:
             if el.name != name:
                 continue
+            found = True
             chain.append(el)
             if level + 1 == len(record_path):
-                row = []
-                for anchor_level, rel, attr in columns:
-                    if anchor_level == 0:
-                        row.append(value(tops, None, rel, attr))
-                    else:
-                        anchor = chain[anchor_level - 1]
-                        row.append(value(anchor.children, anchor, rel, attr))
-                rows.append(row)
+                emit(chain)
             else:
                 walk(el.children, level + 1, chain)
             chain.pop()
+        if keep_empty and not found and level + 1 == len(record_path) and level > 0:
+            emit(chain)
 
     walk(tops, 0, [])
     return rows
 
 
-def records_of(text: str, record_path: list[str], columns, unwrap: str | None = None) -> list[list]:
+def records_of(
+    text: str, record_path: list[str], columns, unwrap: str | None = None, keep_empty: bool = False
+) -> list[list]:
     """Parse ``text`` and return its records; ``unwrap`` names a synthetic
     wrapper root whose children stand in for the top-level elements."""
     tops = parse_tree(text)
     if unwrap is not None and len(tops) == 1 and tops[0].name == unwrap:
         tops = tops[0].children
-    return extract_records(tops, record_path, columns)
+    return extract_records(tops, record_path, columns, keep_empty)

@@ -12,13 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..operators import xmldoc
+from ..operators import documents as D
 from ..session import new_output_dir, read_table
 from ..sources import archives as A
 from ..sources import files as FS
-from ..sources.batches import map_rows
 
 # Member names picked out by ``select_members_by_name``.
 SELECTED_MEMBER_NAMES = ("part0.xml", "inner.zip")
@@ -182,12 +180,7 @@ def checksum_manifest(spark: SparkSession, folder: str) -> DataFrame:
     The checksum is Spark's built-in ``crc32`` over the binary column, so
     only unpacking runs in Python."""
     m = landed_members(spark, folder).filter(F.col("content").isNotNull())
-    return m.select(
-        "path",
-        "member_index",
-        F.crc32("content").cast("bigint").alias("crc32"),
-        F.octet_length("content").cast("bigint").alias("length"),
-    )
+    return A.checksums(m, ("path", "member_index"))
 
 
 def duplicate_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,38 +212,11 @@ def load_documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", "path", "member_index", "xml", "status")
 
 
-VALIDATE_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("member_index", T.ArrayType(T.IntegerType())),
-        T.StructField("status", T.StringType()),
-        T.StructField("several_roots", T.BooleanType()),
-        T.StructField("error", T.StringType()),
-        T.StructField("line", T.IntegerType()),
-        T.StructField("column", T.IntegerType()),
-    ]
-)
-
-
-def _validate_row(row):
-    ok, error, line, col, _ = xmldoc.check(row["xml"])
-    if ok:
-        yield (row["path"], row["member_index"], "ok", False, None, None, None)
-    else:
-        several = xmldoc.count_roots(row["xml"]) >= 2
-        yield (row["path"], row["member_index"], "malformed_xml", several, error, line, col)
-
-
-def validate_documents(docs: DataFrame) -> DataFrame:
-    """Well-formedness of every decoded document, with the first error's
-    1-based line and column."""
-    return map_rows(docs.select("path", "member_index", "xml"), _validate_row, VALIDATE_SCHEMA)
-
-
 def validate_xml(spark: SparkSession, folder: str) -> DataFrame:
     """All decoded landed documents split into parsable ones and rejects."""
     docs = FS.load_documents(A.land_archive_members(landed_files(spark, folder)))
-    return validate_documents(docs.filter(F.col("status") == "ok"))
+    ok = docs.filter(F.col("status") == "ok")
+    return D.validate_documents(ok, ("path", "member_index"), "xml")
 
 
 def payload_encoding_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import text as TX
-from ..operators import edits, nodes as N, xmldoc
+from ..operators import documents as D, edits, nodes as N, xmldoc
 from ..operators.records import RecordSpec, read_spec, typed, utc_date
 from ..operators.serialize import serialize_nodes
 from ..session import by_document, materialize, new_output_dir, read_table
@@ -95,35 +95,9 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _spec_values_schema(spec: RecordSpec) -> T.StructType:
-    return T.StructType(
-        [T.StructField("msg_id", T.LongType()), T.StructField("revision", T.IntegerType())]
-        + [T.StructField(f"v{i}", T.StringType()) for i in range(len(spec.columns))]
-    )
-
-
-def _records_fn(spec: RecordSpec):
-    columns = xmldoc.compile_columns(list(spec.record_path), spec.paths)
-
-    def fn(row):
-        t = row["xml"]
-        if t is None:
-            return
-        try:
-            rows = xmldoc.records_of(t, list(spec.record_path), columns)
-        except xmldoc.XmlReject:
-            return
-        for values in rows:
-            yield (row["msg_id"], row["revision"], *values)
-
-    return fn
-
-
 def flatten(docs: DataFrame, spec: RecordSpec) -> DataFrame:
     """One typed row per record element of every well-formed document."""
-    raw = map_rows(docs.select(*KEYS, "xml"), _records_fn(spec), _spec_values_schema(spec))
-    cols = [typed(F.col(f"v{i}"), c.data_type).alias(c.name) for i, c in enumerate(spec.columns)]
-    return raw.select(*KEYS, *cols)
+    return D.flatten_records(docs, spec, KEYS, "xml")
 
 
 def flatten_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -465,33 +439,11 @@ def clean_whitespace(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-REPAIR_SCHEMA = T.StructType(
-    [
-        T.StructField("msg_id", T.LongType()),
-        T.StructField("revision", T.IntegerType()),
-        T.StructField("repaired", T.StringType()),
-        T.StructField("parsable", T.BooleanType()),
-    ]
-)
-
-
-def _repair_fn(wrap_root):
-    def fn(row):
-        t = row["xml"]
-        if t is None:
-            yield (row["msg_id"], row["revision"], None, False)
-            return
-        fixed, _ = xmldoc.repair(t, wrap_root)
-        yield (row["msg_id"], row["revision"], fixed, xmldoc.check(fixed)[0])
-
-    return fn
-
-
 def repair_xml(spark: SparkSession, folder: str, wrap_root: str = "wrapped") -> DataFrame:
     """Every distinct message text made parsable where a bare ``&``, an
     unknown entity or several roots were the only problem."""
     variants = messages(spark, folder).select(*KEYS, "xml").distinct()
-    return map_rows(variants, _repair_fn(wrap_root), REPAIR_SCHEMA)
+    return D.repair_documents(variants, KEYS, "xml", wrap_root)
 
 
 # --------------------------------------------------------------------------

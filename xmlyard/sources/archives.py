@@ -456,6 +456,16 @@ def decrypt_archives(files: DataFrame, passwords: DataFrame) -> DataFrame:
     return map_rows(keyed, _encrypted_members, MEMBER_SCHEMA, max_rows=512, spread_by=("path",))
 
 
+def checksums(df: DataFrame, keys=("path",), content: str = "content") -> DataFrame:
+    """Standard CRC-32 (unsigned) and byte length of a binary column, with
+    Spark's built-in ``crc32``: no Python."""
+    return df.select(
+        *keys,
+        F.crc32(content).cast("bigint").alias("crc32"),
+        F.octet_length(content).cast("bigint").alias("length"),
+    )
+
+
 # --------------------------------------------------------------------------
 # lines of gzipped text
 # --------------------------------------------------------------------------
