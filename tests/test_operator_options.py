@@ -142,3 +142,14 @@ def test_printing_then_shredding_keeps_the_tree(spark, docs):
         assert structure(before) == structure(after)
         strip = lambda ns: [n[7].strip(" \t\n") for n in ns if n[5] == "data"]
         assert strip(before) == strip(after)
+
+
+def test_ancestors_with_deep_and_shallow_documents(spark):
+    deep = "".join(f"<d{i}>" for i in range(40)) + "x" + "".join(f"</d{i}>" for i in reversed(range(40)))
+    docs = spark.createDataFrame([(1, 1, deep), (2, 1, "<a><b><c/></b></a>")], "msg_id bigint, revision int, xml string")
+    nodes = N.shred_documents(docs)
+    got = {(r.msg_id, r.node_id): (list(r.ancestors), r.path) for r in N.with_ancestors(nodes).collect()}
+    assert got[(1, 40)] == (list(range(40)), "/" + "/".join(f"d{i}" for i in range(40)))
+    assert got[(2, 3)] == ([0, 1, 2], "/a/b/c")
+    sub = N.extract_subtrees(nodes, F.col("name") == "d30").collect()
+    assert sorted(r.new_depth for r in sub) == list(range(11))

@@ -242,15 +242,11 @@ def max_depth(nodes: DataFrame) -> int:
     return int(d or 0)
 
 
-def ancestor_levels(nodes: DataFrame, levels: int, exprs: dict[str, Column], keys=DOC_KEYS) -> DataFrame:
-    """Add, per node, arrays of ancestor-or-self values by depth.
+# Array sizes used for per-node ancestor slots, chosen per document.
+DEPTH_TIERS = (4, 16, 64, 256, 1024)
 
-    For depth ``k`` the ancestor of a node is the last node at depth ``k``
-    opened at or before it in document order, so one running window per
-    document yields every level without a self-join. ``exprs`` maps an
-    output name to the value to collect; arrays have ``levels + 1`` slots
-    (depth 0 .. levels), later sliced to the node's own depth.
-    """
+
+def _levels_for(nodes: DataFrame, levels: int, exprs: dict[str, Column], keys) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy("open_seq").rowsBetween(Window.unboundedPreceding, 0)
     out = nodes
     for out_name, expr in exprs.items():
@@ -261,14 +257,45 @@ def ancestor_levels(nodes: DataFrame, levels: int, exprs: dict[str, Column], key
     return out
 
 
+def ancestor_levels(
+    nodes: DataFrame, exprs: dict[str, Column], keys=DOC_KEYS, levels: int | None = None
+) -> DataFrame:
+    """Add, per node, arrays of ancestor-or-self values by depth.
+
+    For depth ``k`` the ancestor of a node is the last node at depth ``k``
+    opened at or before it in document order, so one running window per
+    document yields every level without a self-join. ``exprs`` maps an
+    output name to the value to collect; slot ``k`` holds depth ``k`` and
+    slots beyond the node's own depth are to be sliced off by the caller.
+
+    Array sizes follow each document's own depth: documents are grouped
+    into tiers (``DEPTH_TIERS``) by their deepest node, so one deep
+    document does not make every node of the corpus carry its depth. With
+    ``levels`` every document gets ``levels + 1`` slots instead.
+    """
+    keys = list(keys)
+    if levels is not None:
+        return _levels_for(nodes, levels, exprs, keys)
+    deepest = max_depth(nodes)
+    tiers = [t for t in DEPTH_TIERS if t < deepest] + [max(deepest, DEPTH_TIERS[0])]
+    if len(tiers) == 1:
+        return _levels_for(nodes, tiers[0], exprs, keys)
+    marked = nodes.withColumn("_doc_depth", F.max("depth").over(Window.partitionBy(*keys)))
+    parts, low = [], -1
+    for tier in tiers:
+        part = marked.filter((F.col("_doc_depth") > low) & (F.col("_doc_depth") <= tier))
+        parts.append(_levels_for(part, tier, exprs, keys).drop("_doc_depth"))
+        low = tier
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def with_ancestors(nodes: DataFrame, keys=DOC_KEYS, levels: int | None = None) -> DataFrame:
     """Every element with the node ids of its ancestors (document first,
     parent last) and its element path ``/a/b/c``."""
-    if levels is None:
-        levels = max_depth(nodes)
-    keyed = ancestor_levels(
-        nodes, levels, {"_ids": F.col("node_id"), "_names": F.col("name")}, keys
-    )
+    keyed = ancestor_levels(nodes, {"_ids": F.col("node_id"), "_names": F.col("name")}, keys, levels)
     return keyed.filter(F.col("kind") == "element").select(
         *keys,
         "node_id",
@@ -352,14 +379,13 @@ def extract_subtrees(nodes: DataFrame, root_where: Column, keys=DOC_KEYS, levels
     roots x nodes is needed; nested roots give one copy per root.
     """
     keys = list(keys)
-    if levels is None:
-        levels = max_depth(nodes)
     marked = nodes.withColumn("_is_root", root_where)
     lv = ancestor_levels(
-        marked, levels,
+        marked,
         {"_roots": F.when(F.col("_is_root"), F.struct(F.col("node_id").alias("id"), F.col("depth").alias("d")))
          .otherwise(F.struct(F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("int").alias("d")))},
         keys,
+        levels,
     )
     own_roots = F.filter(F.slice("_roots", 1, F.col("depth") + 1), lambda r: r["id"].isNotNull())
     copies = lv.select(

@@ -497,8 +497,7 @@ def mixed_content_text(spark: SparkSession, folder: str) -> DataFrame:
     )
     mixed = kids.filter((F.col("_t") == 1) & (F.col("_e") == 1)).select(*KEYS, "node_id", F.lit(True).alias("_mixed"))
     marked = nodes.join(mixed, KEYS + ["node_id"], "left")
-    levels = N.max_depth(nodes)
-    lv = N.ancestor_levels(marked, levels, {"_anc": F.when(F.col("_mixed"), F.col("node_id"))})
+    lv = N.ancestor_levels(marked, {"_anc": F.when(F.col("_mixed"), F.col("node_id"))})
     texts = lv.filter(F.col("kind").isin("data", "cdata")).select(
         *KEYS, "open_seq", "value", F.explode(F.filter(F.slice("_anc", 1, F.col("depth")), lambda x: x.isNotNull())).alias("node_id")
     )
