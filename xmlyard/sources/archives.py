@@ -232,13 +232,9 @@ HEADER_SCHEMA = T.StructType(
     ]
 )
 
-HEADER_PREFIX = 1 << 20  # header bytes shipped to Python per file
-
-
 def _header_row(row):
-    data = row["head"]
     try:
-        h = C.parse_gzip_header(data)
+        h = C.parse_gzip_header(row["content"])
     except C.ContainerError:
         yield (row["path"], None, None, None, None, None, None)
         return
@@ -256,10 +252,9 @@ def _header_row(row):
 def list_gzip_headers(files: DataFrame) -> DataFrame:
     """Header fields of the first member of every gzip file (``1F 8B 08``).
 
-    Only the leading bytes of each file cross into Python."""
-    gz = files.filter(head_hex("content", 3) == "1F8B08").select(
-        "path", F.substring("content", 1, HEADER_PREFIX).alias("head")
-    )
+    The name and comment fields have no length limit, so the whole file is
+    handed to the parser, which reads only as far as the header ends."""
+    gz = files.filter(head_hex("content", 3) == "1F8B08").select("path", "content")
     return map_rows(gz, _header_row, HEADER_SCHEMA, spread_by=("path",))
 
 
