@@ -223,8 +223,9 @@ def payload_encoding_report(spark: SparkSession, folder: str) -> DataFrame:
     """Payloads per feed, declared encoding and decode status, with their
     bytes: finds feeds that send non-UTF-8 or undecodable XML.
 
-    The declared encoding is read in the JVM from the first bytes of each
-    payload (an XML declaration is ASCII in every encoding the feeds use);
+    The declared encoding is read in the JVM from the start of each payload
+    up to its first ``>`` (an XML declaration is ASCII in every encoding the
+    feeds use);
     ``declared_encoding`` is null when there is no declaration, which means
     UTF-8. Only decoding itself runs in Python.
     """
@@ -232,7 +233,8 @@ def payload_encoding_report(spark: SparkSession, folder: str) -> DataFrame:
     members = A.land_archive_members(files, keep=("feed",)).filter(
         F.col("status").isin("ok", "trailing_garbage")
     )
-    head = F.decode(F.substring("content", 1, 512), "ISO-8859-1")
+    # A declaration cannot contain ">", so it ends at the first ">".
+    head = F.substring_index(F.decode("content", "ISO-8859-1"), ">", 1)
     declared = F.regexp_extract(
         head, r"^(?:\u00ef\u00bb\u00bf)?<\?xml\s[^>]*?encoding\s*=\s*[\"']([A-Za-z][A-Za-z0-9._\-]*)[\"']", 1
     )

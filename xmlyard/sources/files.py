@@ -102,7 +102,10 @@ _DECL_ENCODING = re.compile(
 
 
 def declared_encoding(data: bytes) -> str:
-    m = _DECL_ENCODING.match(bytes(data[:512]))
+    """Encoding named by the XML declaration at the start, else UTF-8. A
+    declaration cannot contain ``>``, so it ends at the first ``>`` byte."""
+    end = data.find(b">")
+    m = _DECL_ENCODING.match(bytes(data[: end + 1])) if end >= 0 else None
     return m.group(1).decode("ascii") if m else "utf-8"
 
 
