@@ -47,7 +47,7 @@ def incremental_file_catalog(
     files_schema: T.StructType,
     catalog_dir: str,
     checkpoint_dir: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = 100,
 ) -> None:
     """Merge every file row that arrived in ``source_dir`` since the last
     run into the catalog at ``catalog_dir``, then stop."""
