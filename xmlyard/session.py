@@ -28,13 +28,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``xmlyard`` importable on the Python workers (once per context).
+    """Make ``xmlyard`` importable on the Python workers of a local session
+    (once per application).
 
-    Workers may not share the driver's ``sys.path``; a zip of the package is
-    distributed with ``addPyFile`` the same way ``spark-submit --py-files``
-    would do it.
+    Local-mode workers may not share the driver's ``sys.path``, so a zip of
+    the package is added with ``addPyFile``. On a cluster the package is
+    shipped the usual way instead (``spark-submit --py-files xmlyard.zip``
+    or installed on the workers), and nothing is written here.
     """
     sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
     key = sc.applicationId
     with _LOCK:
         if key in _SHIPPED:
