@@ -188,35 +188,41 @@ def extract_prolog(nodes: DataFrame, keys=DOC_KEYS) -> DataFrame:
 def count_children(nodes: DataFrame, keys=DOC_KEYS) -> DataFrame:
     """Direct children of every node, all kinds, 0 for leaves.
 
-    The counts are a partial aggregate on ``(document, parent_id)`` joined
-    back by the same key."""
+    Each node contributes itself under its own id and one child mark under
+    its parent's id; a single aggregate keyed by ``(document, id)`` then
+    counts the marks. No join, and no shuffle when the table is already
+    partitioned by document."""
     keys = list(keys)
-    counts = (
-        nodes.filter(F.col("parent_id").isNotNull())
-        .groupBy(*keys, "parent_id")
-        .agg(F.count(F.lit(1)).alias("children"))
-        .withColumnRenamed("parent_id", "node_id")
+    marks = nodes.select(*keys, F.col("node_id").alias("_id"), F.lit(1).alias("_self"), F.lit(0).alias("_child")).unionByName(
+        nodes.filter(F.col("parent_id").isNotNull()).select(
+            *keys, F.col("parent_id").alias("_id"), F.lit(0).alias("_self"), F.lit(1).alias("_child")
+        )
     )
-    return nodes.select(*keys, "node_id").join(counts, keys + ["node_id"], "left").select(
-        *keys, "node_id", F.coalesce("children", F.lit(0)).cast("bigint").alias("children")
+    counted = marks.groupBy(*keys, "_id").agg(F.max("_self").alias("_self"), F.sum("_child").alias("children"))
+    return counted.filter(F.col("_self") == 1).select(
+        *keys, F.col("_id").alias("node_id"), F.col("children").cast("bigint").alias("children")
     )
 
 
 def element_values(nodes: DataFrame, keys=DOC_KEYS) -> DataFrame:
     """Each element's value: its first data child in document order, ''
-    when none. CDATA children and descendants' text never count."""
+    when none. CDATA children and descendants' text never count.
+
+    Elements and their data children meet in one aggregate keyed by
+    ``(document, element id)``: no join."""
     keys = list(keys)
-    first_data = (
-        nodes.filter(F.col("kind") == "data")
-        .groupBy(*keys, "parent_id")
-        .agg(F.min_by("value", "open_seq").alias("first_value"))
-        .withColumnRenamed("parent_id", "node_id")
+    own = nodes.filter(F.col("kind") == "element").select(
+        *keys, F.col("node_id").alias("_id"), F.lit(1).alias("_self"),
+        F.lit(None).cast("string").alias("value"), F.lit(None).cast("bigint").alias("open_seq"),
+    )
+    data = nodes.filter(F.col("kind") == "data").select(
+        *keys, F.col("parent_id").alias("_id"), F.lit(0).alias("_self"), "value", "open_seq"
+    )
+    grouped = own.unionByName(data).groupBy(*keys, "_id").agg(
+        F.max("_self").alias("_self"), F.min_by("value", "open_seq").alias("first_value")
     )
-    return (
-        nodes.filter(F.col("kind") == "element")
-        .select(*keys, "node_id")
-        .join(first_data, keys + ["node_id"], "left")
-        .select(*keys, "node_id", F.coalesce("first_value", F.lit("")).alias("value"))
+    return grouped.filter(F.col("_self") == 1).select(
+        *keys, F.col("_id").alias("node_id"), F.coalesce("first_value", F.lit("")).alias("value")
     )
 
 
@@ -226,14 +232,32 @@ def element_values(nodes: DataFrame, keys=DOC_KEYS) -> DataFrame:
 
 
 def with_parent(nodes: DataFrame, keys=DOC_KEYS) -> DataFrame:
-    """Each node with its parent's kind and name (NULL for the document)."""
+    """Each node with its parent's kind and name (NULL for the document).
+
+    Every node appears once as a child under its parent's id and once as a
+    parent under its own id; a window over ``(document, id)`` hands the
+    parent's kind and name to its children. No join, and no shuffle when
+    the table is already partitioned by document."""
     keys = list(keys)
-    parents = nodes.select(
-        *keys, F.col("node_id").alias("parent_id"),
-        F.col("kind").alias("parent_kind"), F.col("name").alias("parent_name"),
+    as_child = nodes.select(
+        *keys, F.col("parent_id").alias("_id"), "node_id", "parent_id", F.lit(False).alias("_is_parent"),
+        F.lit(None).cast("string").alias("_kind"), F.lit(None).cast("string").alias("_name"),
+    )
+    as_parent = nodes.select(
+        *keys, F.col("node_id").alias("_id"), F.lit(None).cast("bigint").alias("node_id"),
+        F.lit(None).cast("bigint").alias("parent_id"), F.lit(True).alias("_is_parent"),
+        F.col("kind").alias("_kind"), F.col("name").alias("_name"),
+    )
+    w = Window.partitionBy(*keys, "_id")
+    both = as_child.unionByName(as_parent).select(
+        "*",
+        F.max("_kind").over(w).alias("parent_kind"),
+        F.max("_name").over(w).alias("parent_name"),
     )
-    return nodes.select(*keys, "node_id", "parent_id").join(parents, keys + ["parent_id"], "left").select(
-        *keys, "node_id", "parent_id", "parent_kind", "parent_name"
+    return both.filter(~F.col("_is_parent")).select(
+        *keys, "node_id", "parent_id",
+        F.when(F.col("parent_id").isNotNull(), F.col("parent_kind")).alias("parent_kind"),
+        F.when(F.col("parent_id").isNotNull(), F.col("parent_name")).alias("parent_name"),
     )
 
 

@@ -24,17 +24,26 @@ def serialize_nodes(nodes: DataFrame, keys=DOC_KEYS, text_quotes: bool = False)
     """One XML text per document. ``text_quotes`` also escapes quote
     characters in element text (the default escapes ``& < >`` only)."""
     keys = list(keys)
-    stats = (
-        nodes.filter(F.col("parent_id").isNotNull())
-        .groupBy(*keys, "parent_id")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min_by(F.struct("kind", "value"), "open_seq").alias("_first"),
-        )
-        .withColumnRenamed("parent_id", "node_id")
+    # Every node appears under its own id, and once more as a child mark
+    # under its parent's id; one window over (document, id) then gives each
+    # node its number of children and its first child, without a join.
+    cols = ["node_id", "parent_id", "open_seq", "close_seq", "depth", "kind", "name", "value", "attrs"]
+    own = nodes.select(*keys, *cols, F.col("node_id").alias("_id"), F.lit(True).alias("_self"))
+    marks = nodes.filter(F.col("parent_id").isNotNull()).select(
+        *keys, *[F.lit(None).cast(nodes.schema[c].dataType).alias(c) for c in cols if c not in ("open_seq", "kind", "value")],
+        "open_seq", "kind", "value", F.col("parent_id").alias("_id"), F.lit(False).alias("_self"),
+    )
+    per_id = Window.partitionBy(*keys, "_id")
+    child = ~F.col("_self")
+    n_children = F.count(F.when(child, F.lit(1))).over(per_id)
+    first_child = F.min_by(F.when(child, F.struct("kind", "value")), F.when(child, F.col("open_seq"))).over(per_id)
+    n = (
+        own.unionByName(marks)
+        .select("*", n_children.alias("_count"), first_child.alias("_first"))
+        .filter(F.col("_self"))
+        .withColumn("_n", F.when(F.col("_count") > 0, F.col("_count")))
+        .withColumn("_siblings", F.count(F.lit(1)).over(Window.partitionBy(*keys, "parent_id")))
     )
-    sib = Window.partitionBy(*keys, "parent_id")
-    n = nodes.withColumn("_siblings", F.count(F.lit(1)).over(sib)).join(stats, keys + ["node_id"], "left")
 
     indent = F.repeat(F.lit("\t"), F.greatest(F.col("depth") - 1, F.lit(0)))
     attrs = F.array_join(
