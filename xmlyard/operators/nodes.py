@@ -329,9 +329,38 @@ def with_ancestors(nodes: DataFrame, keys=DOC_KEYS, levels: int | None = None) -
 
 
 def element_paths(nodes: DataFrame, keys=DOC_KEYS, levels: int | None = None) -> DataFrame:
-    """Element rows with their ``path`` (as in ``with_ancestors``)."""
-    paths = with_ancestors(nodes, keys, levels).select(*keys, "node_id", "path")
-    return nodes.filter(F.col("kind") == "element").join(paths, list(keys) + ["node_id"])
+    """Element rows, all their columns, with their ``path`` (as in
+    ``with_ancestors``), from the same running window: no join."""
+    keyed = ancestor_levels(nodes, {"_names": F.col("name")}, keys, levels)
+    path = F.concat(F.lit("/"), F.array_join(F.slice("_names", 2, F.col("depth")), "/"))
+    return keyed.filter(F.col("kind") == "element").withColumn("path", path).drop("_names")
+
+
+def child_summary(nodes: DataFrame, keys=DOC_KEYS) -> DataFrame:
+    """Per node: ``element_children`` (how many children are elements),
+    ``children`` (all kinds) and ``first_data`` (value of the first data
+    child in document order, NULL if none), from one aggregate keyed by
+    ``(document, id)`` over the nodes and their child marks: no join."""
+    keys = list(keys)
+    own = nodes.select(
+        *keys, F.col("node_id").alias("_id"), F.lit(1).alias("_self"), F.lit(0).alias("_el"),
+        F.lit(0).alias("_child"), F.lit(None).cast("string").alias("_value"), F.lit(None).cast("bigint").alias("_seq"),
+    )
+    kids = nodes.filter(F.col("parent_id").isNotNull()).select(
+        *keys, F.col("parent_id").alias("_id"), F.lit(0).alias("_self"),
+        F.when(F.col("kind") == "element", 1).otherwise(0).alias("_el"), F.lit(1).alias("_child"),
+        F.when(F.col("kind") == "data", F.col("value")).alias("_value"),
+        F.when(F.col("kind") == "data", F.col("open_seq")).alias("_seq"),
+    )
+    agg = own.unionByName(kids).groupBy(*keys, "_id").agg(
+        F.max("_self").alias("_self"),
+        F.sum("_el").cast("bigint").alias("element_children"),
+        F.sum("_child").cast("bigint").alias("children"),
+        F.min_by("_value", "_seq").alias("first_data"),
+    )
+    return agg.filter(F.col("_self") == 1).select(
+        *keys, F.col("_id").alias("node_id"), "element_children", "children", "first_data"
+    )
 
 
 def pick_child(

@@ -470,13 +470,26 @@ def element_path_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def leaf_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     """For leaf element paths: how many values are blank, numeric, or
-    timestamps, and how many distinct non-blank values occur."""
+    timestamps, and how many distinct non-blank values occur.
+
+    Paths come from the running ancestor window and each element's first
+    data value and element-child count from one aggregate over its child
+    marks; both are keyed by document, so nothing is shuffled before the
+    final grouping by path."""
     nodes = partitioned_nodes(spark, folder)
-    el = N.element_paths(nodes)
-    has_el_child = nodes.filter(F.col("kind") == "element").select(*KEYS, F.col("parent_id").alias("node_id")).distinct()
-    leaves = el.join(has_el_child, KEYS + ["node_id"], "left_anti")
-    values = N.element_values(nodes).withColumnRenamed("value", "element_value")
-    vals = leaves.join(values, KEYS + ["node_id"]).withColumn("v", TX.trim_xml_space(F.col("element_value")))
+    paths = N.element_paths(nodes).select(
+        *KEYS, F.col("node_id").alias("_id"), "path", F.lit(None).cast("bigint").alias("element_children"),
+        F.lit(None).cast("string").alias("first_data"),
+    )
+    summary = N.child_summary(nodes).select(
+        *KEYS, F.col("node_id").alias("_id"), F.lit(None).cast("string").alias("path"), "element_children", "first_data"
+    )
+    per_element = paths.unionByName(summary).groupBy(*KEYS, "_id").agg(
+        F.max("path").alias("path"), F.max("element_children").alias("element_children"),
+        F.max("first_data").alias("first_data"),
+    )
+    leaves = per_element.filter(F.col("path").isNotNull() & (F.col("element_children") == 0))
+    vals = leaves.withColumn("v", TX.trim_xml_space(F.coalesce("first_data", F.lit(""))))
     numeric = F.col("v").try_cast("decimal(38,10)").isNotNull()
     stamp = F.col("v").try_cast("timestamp").isNotNull() & ~numeric
     return vals.groupBy("path").agg(
