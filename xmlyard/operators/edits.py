@@ -92,8 +92,17 @@ def remove_nodes(nodes: DataFrame, where: Column, scope: str = "node", keys=DOC_
     if scope == "node":
         target = marked.withColumn("_target", F.col("_hit"))
     else:
-        parents = marked.filter("_hit").select(*keys, F.col("node_id").alias("parent_id"), F.lit(True).alias("_phit"))
-        t = marked.join(parents, keys + ["parent_id"], "left").withColumn("_phit", F.coalesce("_phit", F.lit(False)))
+        # Each node meets its parent in a window over (document, parent id):
+        # the parent, keyed by its own id, passes on whether it matched.
+        as_parent = marked.select(*keys, F.col("node_id").alias("_id"), F.col("_hit").alias("_ph"), F.lit(True).alias("_p"))
+        as_child = marked.select("*", F.col("parent_id").alias("_id"), F.lit(None).cast("boolean").alias("_ph"),
+                                 F.lit(False).alias("_p"))
+        t = (
+            as_child.unionByName(as_parent, allowMissingColumns=True)
+            .withColumn("_phit", F.coalesce(F.max("_ph").over(Window.partitionBy(*keys, "_id")), F.lit(False)))
+            .filter(~F.col("_p"))
+            .drop("_id", "_ph", "_p")
+        )
         if scope == "children":
             target = t.withColumn("_target", F.col("_phit"))
         elif scope in ("first_child", "last_child"):

@@ -110,8 +110,8 @@ def select_children(
 ) -> DataFrame:
     """Children of the given parent nodes, optionally of one name.
 
-    ``parents`` holds the key columns and ``node_id`` of the chosen parents;
-    the match is a semi-join on the document key and parent id.
+    ``parents`` holds the key columns and ``node_id`` of the chosen parents
+    (repeats allowed).
     """
     keys = list(keys)
     children = nodes
@@ -119,8 +119,15 @@ def select_children(
         children = children.filter(F.col("kind") == kind)
     if name is not None:
         children = children.filter(name_matches(F.col("name"), name, case_sensitive))
-    p = parents.select(*keys, F.col("node_id").alias("parent_id")).distinct()
-    return children.join(p, keys + ["parent_id"], "left_semi")
+    # The chosen parents, keyed by their id, meet the candidate children,
+    # keyed by their parent id, in a window over (document, id): no join,
+    # and no shuffle when both come from a table partitioned by document.
+    marks = parents.select(*keys, F.col("node_id").alias("_id"), F.lit(True).alias("_chosen"))
+    kids = children.select("*", F.col("parent_id").alias("_id"), F.lit(None).cast("boolean").alias("_chosen"))
+    both = kids.unionByName(marks, allowMissingColumns=True).withColumn(
+        "_picked", F.max("_chosen").over(Window.partitionBy(*keys, "_id"))
+    )
+    return both.filter(F.col("_chosen").isNull() & F.col("_picked")).drop("_id", "_chosen", "_picked")
 
 
 def explode_attributes(nodes: DataFrame, keys=DOC_KEYS) -> DataFrame:
@@ -451,10 +458,21 @@ def extract_subtrees(nodes: DataFrame, root_where: Column, keys=DOC_KEYS, levels
     )
     w = Window.partitionBy(*keys, "root_id").orderBy("open_seq")
     numbered = copies.withColumn("new_node_id", (F.row_number().over(w) - 1).cast("bigint"))
-    parents = numbered.select(
-        *keys, "root_id", F.col("node_id").alias("parent_id"), F.col("new_node_id").alias("new_parent_id")
+    # Each copy meets its parent's copy in a window over (document, root,
+    # parent id): the copy keyed by its own id carries its new id to the
+    # child marks keyed by their parent id. No join.
+    as_parent = numbered.select(
+        *keys, "root_id", F.col("node_id").alias("_id"), F.col("new_node_id").alias("_pid_new"),
+        F.lit(True).alias("_is_parent"),
+    )
+    as_child = numbered.select("*", F.col("parent_id").alias("_id"), F.lit(None).cast("bigint").alias("_pid_new"),
+                               F.lit(False).alias("_is_parent"))
+    per_parent = Window.partitionBy(*keys, "root_id", "_id")
+    out = (
+        as_child.unionByName(as_parent, allowMissingColumns=True)
+        .withColumn("new_parent_id", F.max("_pid_new").over(per_parent))
+        .filter(~F.col("_is_parent"))
     )
-    out = numbered.join(parents, keys + ["root_id", "parent_id"], "left")
     return out.select(
         *keys, "root_id", "new_node_id",
         F.when(F.col("node_id") == F.col("root_id"), F.lit(None).cast("bigint")).otherwise(F.col("new_parent_id")).alias("new_parent_id"),

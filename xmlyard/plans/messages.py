@@ -15,7 +15,7 @@ Every function named after a query takes ``(spark, folder)`` where
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -503,19 +503,33 @@ def leaf_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_content_text(spark: SparkSession, folder: str) -> DataFrame:
     """Full text of elements with mixed content (own text next to child
-    elements): all descendant data and CDATA joined in document order."""
+    elements): all descendant data and CDATA joined in document order.
+
+    A window over each node and its child marks flags the mixed elements,
+    the running ancestor window hands every text node the mixed elements
+    above it, and one aggregate per element joins the texts; all keyed by
+    document, with no join."""
     nodes = partitioned_nodes(spark, folder)
-    kids = nodes.filter(F.col("parent_id").isNotNull()).groupBy(*KEYS, F.col("parent_id").alias("node_id")).agg(
-        F.max(F.when(F.col("kind") == "data", 1)).alias("_t"), F.max(F.when(F.col("kind") == "element", 1)).alias("_e")
+    own = nodes.select("*", F.col("node_id").alias("_id"), F.lit(True).alias("_self"),
+                       F.lit(0).alias("_t"), F.lit(0).alias("_e"))
+    kids = nodes.filter(F.col("parent_id").isNotNull()).select(
+        *KEYS, F.col("parent_id").alias("_id"), F.lit(False).alias("_self"),
+        F.when(F.col("kind") == "data", 1).otherwise(0).alias("_t"),
+        F.when(F.col("kind") == "element", 1).otherwise(0).alias("_e"),
+    )
+    per_node = Window.partitionBy(*KEYS, "_id")
+    flagged = (
+        own.unionByName(kids, allowMissingColumns=True)
+        .withColumn("_mixed", (F.max("_t").over(per_node) == 1) & (F.max("_e").over(per_node) == 1))
+        .filter(F.col("_self"))
+        .drop("_id", "_self", "_t", "_e")
     )
-    mixed = kids.filter((F.col("_t") == 1) & (F.col("_e") == 1)).select(*KEYS, "node_id", F.lit(True).alias("_mixed"))
-    marked = nodes.join(mixed, KEYS + ["node_id"], "left")
-    lv = N.ancestor_levels(marked, {"_anc": F.when(F.col("_mixed"), F.col("node_id"))})
+    mixed_el = F.when(F.col("_mixed") & (F.col("kind") == "element"), F.struct(F.col("node_id").alias("id"), F.col("name").alias("name")))
+    lv = N.ancestor_levels(flagged, {"_anc": mixed_el})
     texts = lv.filter(F.col("kind").isin("data", "cdata")).select(
-        *KEYS, "open_seq", "value", F.explode(F.filter(F.slice("_anc", 1, F.col("depth")), lambda x: x.isNotNull())).alias("node_id")
+        *KEYS, "open_seq", "value",
+        F.explode(F.filter(F.slice("_anc", 1, F.col("depth")), lambda x: x.isNotNull())).alias("el"),
     )
-    agg = texts.groupBy(*KEYS, "node_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("open_seq", "value"))), lambda s: s["value"]), "").alias("text")
+    return texts.groupBy(*KEYS, F.col("el.id").alias("node_id"), F.col("el.name").alias("name")).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("open_seq", "value"))), lambda t: t["value"]), "").alias("text")
     )
-    names = nodes.select(*KEYS, "node_id", "name")
-    return agg.join(names, KEYS + ["node_id"]).select(*KEYS, "node_id", "name", "text")

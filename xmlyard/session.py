@@ -86,13 +86,13 @@ def by_document(df: DataFrame, keys) -> DataFrame:
     """Hash-partition a per-document table once by its document key and keep
     it (memory, spilling to disk) for the several passes a job makes over it.
 
-    Every later aggregate, window or join keyed by the document key plus
-    more columns then runs inside these partitions without another shuffle:
-    Spark accepts a partitioning on a subset of the grouping keys, and for
-    joins ``spark.sql.requireAllClusterKeysForCoPartition=false`` lets both
-    sides keep it. Lost blocks are recomputed from the lineage.
+    Every later aggregate or window keyed by the document key plus more
+    columns then runs inside these partitions without another shuffle,
+    since Spark accepts a partitioning on a subset of the grouping keys.
+    The node operators are written as such aggregates and windows (a node
+    meets its parent or children through a union keyed by id), never as
+    joins. Lost blocks are recomputed from the lineage.
     """
-    df.sparkSession.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
     return df.repartition(*keys).persist(StorageLevel.MEMORY_AND_DISK)
 
 
