@@ -1,10 +1,9 @@
 """Print the node table back as XML text, one string per document.
 
-Layout: one node per line, one tab of
-indent per depth below 1, a newline after every node and one more after
-the document; ``<a/>`` for an element without children; an element whose
-only child is a data node prints it inline. Attribute values take double
-quotes unless they contain one.
+Layout: one node per line, one tab of indent per depth below 1, a newline
+after every node and one more after the document; ``<a/>`` for an element
+without children; an element whose only child is a data node prints it
+inline. Attribute values take double quotes unless they contain one.
 
 Each node contributes an opening and (for elements with children and the
 document) a closing token keyed by ``open_seq``/``close_seq``; the tokens
