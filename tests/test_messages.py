@@ -73,7 +73,10 @@ def test_reports(spark, folder):
     assert lag == {("east-relay", "2026-03-01"): (1, 0, 1860), ("south-gate", "2026-03-01"): (1, 0, -8880),
                    ("north-hub", "2026-03-03"): (1, 0, 43200)}
     users = {(r.source, str(r.day)): r.users for r in M.approx_distinct_users_by_source(spark, folder).collect()}
-    assert sum(users.values()) >= 3
+    # every well-formed revision counts under each source that delivered it
+    assert users == {("north-hub", "2026-03-01"): 1, ("east-relay", "2026-03-01"): 1,
+                     ("south-gate", "2026-03-01"): 1, ("north-hub", "2026-03-02"): 1,
+                     ("north-hub", "2026-03-03"): 1}
     q = {r.currency: r for r in M.approx_amount_quantiles(spark, folder).collect()}
     assert set(q) == {"EUR"} and q["EUR"].n == 1 and q["EUR"].p50 == 13.75
     top = {r.name: r["count"] for r in M.approx_top_element_names(spark, folder).collect()}
