@@ -151,3 +151,44 @@ def test_conversion_matches_brute_force(spark, data_dir, scale):
     expected = brute_lines(folder)
     assert sum(got.values()) == sum(expected.values())
     assert got == expected
+
+
+def brute_distinct(folder):
+    """Brute-force lines made distinct on (order_key, line_no, sku, qty,
+    price); identical lines keep their greatest non-null feed, date and
+    customer."""
+    best = {}
+    for row, n in brute_lines(folder).items():
+        _, _, _, feed, key, _, customer, placed, line_no, _, sku, qty, price = row
+        k = (key, line_no, sku, qty, price)
+        old = best.get(k, (None, None, None))
+        best[k] = tuple(max((a for a in (o, v) if a is not None), default=None)
+                        for o, v in zip(old, (feed, placed, customer)))
+    return best
+
+
+def test_order_value_and_hot_customers_match_brute_force(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    best = brute_distinct(folder)
+    groups = {}
+    for (key, _, _, qty, price), (feed, placed, _) in best.items():
+        g = groups.setdefault((feed, placed), [set(), 0, None, None])
+        g[0].add(key)
+        g[1] += 1
+        if qty is not None:
+            g[2] = qty if g[2] is None else g[2] + qty
+        if price is not None:
+            g[3] = price if g[3] is None else g[3] + price
+    expected = {k: (len(v[0]), v[1], v[2], v[3]) for k, v in groups.items()}
+    got = {(r.feed, r.placed): (r.orders, r.lines, r.qty, r.value) for r in orders.order_value_by_feed(spark, folder).collect()}
+    assert got == expected
+    per_customer = {}
+    for (_, _, _, _, price), (_, _, customer) in best.items():
+        c = per_customer.setdefault(customer, [0, None])
+        c[0] += 1
+        if price is not None:
+            c[1] = price if c[1] is None else c[1] + price
+    ranks = {c: 1 + sum(1 for v in per_customer.values() if v[0] > n[0]) for c, n in per_customer.items()}
+    expected = {c: (v[0], v[1], ranks[c]) for c, v in per_customer.items() if ranks[c] <= 10}
+    got = {r.customer: (r.lines, r.value, r.rank) for r in orders.hot_customer_orders(spark, folder).collect()}
+    assert got == expected
