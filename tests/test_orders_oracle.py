@@ -8,7 +8,7 @@ import re
 import zipfile
 import zlib
 from collections import Counter
-from datetime import date
+from datetime import date, timezone
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 
@@ -89,9 +89,11 @@ def parse(payload):
     except ET.ParseError:
         end = PROLOG.match(text).end()
         try:
-            return list(tree(text[:end] + "<w>" + text[end:] + "</w>"))
+            roots = list(tree(text[:end] + "<w>" + text[end:] + "</w>"))
         except ET.ParseError:
             return None
+        # wrapping is for several top-level elements only
+        return roots if len(roots) >= 2 else None
 
 
 def first_text(el, name):
@@ -192,3 +194,22 @@ def test_order_value_and_hot_customers_match_brute_force(spark, data_dir):
     expected = {c: (v[0], v[1], ranks[c]) for c, v in per_customer.items() if ranks[c] <= 10}
     got = {r.customer: (r.lines, r.value, r.rank) for r in orders.hot_customer_orders(spark, folder).collect()}
     assert got == expected
+
+
+def test_ingest_status_totals_match_brute_force(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    table = pq.read_table(f"{folder}/landed_files.parquet", columns=["path", "feed", "modification_time", "content"]).to_pylist()
+    expected = Counter()
+    for row in table:
+        day = row["modification_time"].astimezone(timezone.utc).date()
+        for _, payload in unpack(row["content"], row["path"].rsplit("/", 1)[-1]):
+            roots = parse(payload) if payload else None
+            ok = payload is not None and (len(payload) == 0 or roots is not None)
+            lines = sum(len(order.findall("line")) for b in roots or [] if b.tag == "batch" for order in b.findall("order"))
+            expected[(row["feed"], day, ok, "payloads")] += 1
+            expected[(row["feed"], day, ok, "lines")] += lines
+    got = Counter()
+    for r in orders.ingest_status_by_feed(spark, folder).collect():
+        got[(r.feed, r.day, r.status == "ok", "payloads")] += r.payloads
+        got[(r.feed, r.day, r.status == "ok", "lines")] += r.lines
+    assert +got == +expected
