@@ -81,3 +81,51 @@ def test_latest_events_match_brute_force(spark, data_dir, scale):
     expected = brute_events(folder)
     assert set(got) == set(expected)
     assert got == expected
+
+
+def test_quarantine_and_flatten_match_brute_force(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    rows = pq.read_table(f"{folder}/xml_messages.parquet").to_pylist()
+    variants = {(r["msg_id"], r["revision"], r["xml"]) for r in rows}
+    bad = sorted((m, v) for m, v, x in variants if strict_tree(x) is None)
+    got = sorted((r.msg_id, r.revision) for r in M.quarantine_bad_messages(spark, folder).collect())
+    assert got == bad
+    latest = {}
+    for r in rows:
+        key = (r["msg_id"], r["revision"])
+        if key not in latest or (r["received_at"], r["xml"]) > latest[key]:
+            latest[key] = (r["received_at"], r["xml"])
+    expected = {}
+    for (m, v), (_, xml) in latest.items():
+        root = strict_tree(xml)
+        if root is None or root.tag != "event":
+            continue
+        amount = root.find("amount")
+        expected[(m, v)] = (typed(root.get("id"), "int"), root.get("type"), typed(root.get("user"), "int"),
+                            typed(own_text(amount), "dec"), own_text(root.find("props")))
+    got = {(r.msg_id, r.revision): (r.event_id, r.event_type, r.user_id, r.amount, r.props)
+           for r in M.flatten_records(spark, folder).collect()}
+    assert got == expected
+
+
+def test_arrival_lag_matches_brute_force(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    rows = pq.read_table(f"{folder}/xml_messages.parquet").to_pylist()
+    first = {}
+    for r in rows:
+        key = (r["msg_id"], r["revision"])
+        if key not in first or r["received_at"] < first[key][0]:
+            first[key] = (r["received_at"], r["source"])
+    expected = {}
+    for msg_id, (rev, _, _, _, event_time, *_rest) in brute_events(folder).items():
+        if event_time is None:
+            continue
+        received, source = first[(msg_id, rev)]
+        lag = (received - event_time).total_seconds()
+        g = expected.setdefault((source, event_time.date()), [0, 0, None])
+        g[0] += 1
+        g[1] += lag > 86400
+        g[2] = lag if g[2] is None else max(g[2], lag)
+    expected = {k: (v[0], v[1], int(v[2] // 1)) for k, v in expected.items()}
+    got = {(r.source, r.day): (r.messages, r.late, r.max_lag_s) for r in M.message_arrival_lag(spark, folder).collect()}
+    assert got == expected
