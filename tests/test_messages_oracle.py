@@ -129,3 +129,44 @@ def test_arrival_lag_matches_brute_force(spark, data_dir):
     expected = {k: (v[0], v[1], int(v[2] // 1)) for k, v in expected.items()}
     got = {(r.source, r.day): (r.messages, r.late, r.max_lag_s) for r in M.message_arrival_lag(spark, folder).collect()}
     assert got == expected
+
+
+def test_quantiles_meet_their_rank_bound(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    amounts = {}
+    for row in brute_events(folder).values():
+        amount, currency = row[6], row[7]
+        if amount is not None:
+            amounts.setdefault(currency.upper() if currency is not None else None, []).append(float(amount))
+    got = {r.currency: r for r in M.approx_amount_quantiles(spark, folder).collect()}
+    assert set(got) == set(amounts)
+    for cur, values in amounts.items():
+        values.sort()
+        n = len(values)
+        assert got[cur].n == n
+        for q, est in ((0.25, got[cur].p25), (0.5, got[cur].p50), (0.75, got[cur].p75), (0.99, got[cur].p99)):
+            lo = sum(1 for v in values if v < est)
+            hi = sum(1 for v in values if v <= est)
+            # some rank the estimate can take lies within 1% of n of q*n
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n, (cur, q, est)
+
+
+def test_top_element_names_are_exact_counts(spark, data_dir):
+    from collections import Counter
+
+    from xmlyard.operators import xmldoc
+
+    folder = os.path.join(data_dir, "sf0.001")
+    latest = {}
+    for r in pq.read_table(f"{folder}/xml_messages.parquet").to_pylist():
+        key = (r["msg_id"], r["revision"])
+        if key not in latest or (r["received_at"], r["xml"]) > latest[key]:
+            latest[key] = (r["received_at"], r["xml"])
+    counts = Counter()
+    for _, xml in latest.values():
+        try:
+            counts.update(n[6] for n in xmldoc.shred(xml) if n[5] == "element")
+        except xmldoc.XmlReject:
+            pass
+    got = {r.name: r["count"] for r in M.approx_top_element_names(spark, folder).collect()}
+    assert got == dict(counts.most_common(20))
