@@ -213,3 +213,27 @@ def test_ingest_status_totals_match_brute_force(spark, data_dir):
         got[(r.feed, r.day, r.status == "ok", "payloads")] += r.payloads
         got[(r.feed, r.day, r.status == "ok", "lines")] += r.lines
     assert +got == +expected
+
+
+def test_unpacked_members_checksums_and_duplicates_match_brute_force(spark, data_dir):
+    from xmlyard.plans import landing
+
+    folder = os.path.join(data_dir, "sf0.01")
+    table = pq.read_table(f"{folder}/landed_files.parquet", columns=["path", "content"]).to_pylist()
+    expected = Counter()
+    for row in table:
+        for mpath, payload in unpack(row["content"], row["path"].rsplit("/", 1)[-1]):
+            expected[(row["path"], tuple(mpath), payload)] += 1
+    members = landing.land_archive_members(spark, folder).collect()
+    got = Counter((r.path, tuple(r.member_path), None if r.content is None else bytes(r.content)) for r in members)
+    assert got == expected
+    manifest = Counter((r.path, r.crc32, r.length) for r in landing.checksum_manifest(spark, folder).collect())
+    assert manifest == Counter((p, zlib.crc32(c), len(c)) for (p, _, c), n in expected.items() if c is not None
+                               for _ in range(n))
+    groups = {}
+    for (p, mp, c), n in expected.items():
+        if c:
+            groups.setdefault(c, []).extend(["!".join([p, *mp])] * n)
+    dup = sorted((len(c), len(locs), tuple(sorted(locs))) for c, locs in groups.items() if len(locs) >= 2)
+    got_dup = sorted((r.length, r.copies, tuple(r.locations)) for r in landing.duplicate_payloads(spark, folder).collect())
+    assert got_dup == dup
