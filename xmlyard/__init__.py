@@ -10,8 +10,9 @@ Sub-packages:
 
 * ``sources``   -- file listings, archive and gzip unpacking, text decoding
 * ``functions`` -- column functions: entities, escaping, whitespace, repair
-* ``operators`` -- the node table and everything built on it
-* ``sinks``     -- CSV, gzip and XML writers
+* ``operators`` -- per-document XML helpers, spec-driven flattening, the node
+  table and everything built on it
+* ``sinks``     -- CSV, gzip and XML writers, numbered table versions
 * ``plans``     -- end-to-end jobs (order conversion, message ingestion, profiles)
 * ``streaming`` -- the same jobs run incrementally with Structured Streaming
 """
