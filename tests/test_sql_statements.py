@@ -36,3 +36,28 @@ def test_file_kinds_match_sql(spark, folder):
     got = sorted(tuple(r) for r in landing.classify_files(spark, folder).collect())
     expected = sorted(tuple(r) for r in duck(folder, landing.FILE_KINDS_SQL))
     assert got == expected
+
+
+def messages_duck(folder, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW xml_messages AS SELECT * FROM read_parquet('{folder}/xml_messages.parquet')")
+    return con.sql(sql).fetchall()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_decoded_messages_match_sql(spark, data_dir, scale):
+    from xmlyard.plans import messages
+
+    folder = f"{data_dir}/{scale}"
+    got = sorted((r.msg_id, r.revision, r.decoded) for r in messages.decode_entities(spark, folder).collect())
+    expected = sorted((r[0], r[1], r[3]) for r in messages_duck(folder, messages.DECODED_MESSAGES_SQL))
+    assert got == expected
+
+
+def test_csv_roundtrip_matches_sql(spark, data_dir):
+    from xmlyard.plans import outputs
+
+    folder = f"{data_dir}/sf0.001"
+    got = sorted(tuple(r) for r in outputs.write_csv_roundtrip(spark, folder).collect())
+    assert got == sorted(tuple(r) for r in messages_duck(folder, outputs.CSV_ROUNDTRIP_SQL))

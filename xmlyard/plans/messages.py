@@ -414,6 +414,36 @@ def redact_and_reserialize(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+# Entity decoding in plain SQL over xml_messages (DuckDB dialect): the same
+# tokens, each named entity or valid character reference replaced.
+DECODED_MESSAGES_SQL = r"""
+WITH tokens AS (
+    SELECT msg_id, revision, received_at, xml,
+           regexp_extract_all(xml, '&#?[A-Za-z0-9_]+;|[^&]+|&') AS toks
+    FROM xml_messages
+)
+SELECT msg_id, revision, received_at,
+       CASE WHEN xml IS NULL THEN NULL ELSE array_to_string(list_transform(toks, lambda t:
+           CASE
+               WHEN t = '&amp;' THEN '&'
+               WHEN t = '&lt;' THEN '<'
+               WHEN t = '&gt;' THEN '>'
+               WHEN t = '&quot;' THEN '"'
+               WHEN t = '&apos;' THEN chr(39)
+               WHEN regexp_matches(t, '^&#[0-9]+;$')
+                    AND TRY_CAST(substr(t, 3, length(t) - 3) AS BIGINT) BETWEEN 1 AND 1114111
+                    AND NOT TRY_CAST(substr(t, 3, length(t) - 3) AS BIGINT) BETWEEN 55296 AND 57343
+                   THEN chr(CAST(substr(t, 3, length(t) - 3) AS INTEGER))
+               WHEN regexp_matches(t, '^&#x[0-9a-fA-F]+;$')
+                    AND TRY_CAST('0x' || substr(t, 4, length(t) - 4) AS BIGINT) BETWEEN 1 AND 1114111
+                    AND NOT TRY_CAST('0x' || substr(t, 4, length(t) - 4) AS BIGINT) BETWEEN 55296 AND 57343
+                   THEN chr(CAST('0x' || substr(t, 4, length(t) - 4) AS INTEGER))
+               ELSE t
+           END), '') END AS decoded
+FROM tokens
+"""
+
+
 def decode_entities(spark: SparkSession, folder: str) -> DataFrame:
     m = messages(spark, folder)
     return m.select(*KEYS, "received_at", TX.decode_entities(F.col("xml")).alias("decoded"))

@@ -21,6 +21,11 @@ EVENTS_ROOT_TAG = "events"
 EVENTS_ROW_TAG = "event"
 
 
+# What the CSV round trip must return, in plain SQL (DuckDB dialect): the
+# input values unchanged.
+CSV_ROUNDTRIP_SQL = "SELECT msg_id, source, xml FROM xml_messages"
+
+
 def write_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Message ids, sources and raw XML written as CSV and read back.
 
