@@ -74,3 +74,20 @@ def test_xml_gzip_output(spark, scratch):
     assert files and all(f.endswith(".gz") for f in files)
     back = sorted(tuple(r) for r in read_xml(spark, f"{scratch}/x", "row", df.schema).collect())
     assert back == [(1, "a&b"), (2, None)]
+
+
+def test_version_attempts_never_remove_earlier_ones(spark, scratch):
+    import os
+
+    from xmlyard.sinks import versions as V
+
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    V.write_version(df, f"{scratch}/t", 0)
+    first = sorted(os.listdir(f"{scratch}/t"))
+    V.write_version(df, f"{scratch}/t", 0)
+    V.write_version(df.union(df), f"{scratch}/t", 1)
+    names = sorted(os.listdir(f"{scratch}/t"))
+    assert set(first) <= set(names) and len(names) == 3
+    assert V.versions(spark, f"{scratch}/t") == [0, 1]
+    assert V.read_latest(spark, f"{scratch}/t").count() == 2
+    assert V.read_latest(spark, f"{scratch}/t", before=1).count() == 1

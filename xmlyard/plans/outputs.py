@@ -80,6 +80,7 @@ def write_gzip_output(spark: SparkSession, folder: str) -> DataFrame:
     )
     rows = conv.lines.select(*GZIP_OUTPUT_SCHEMA.fieldNames())
     out = new_output_dir(spark, "orders-gzip")
+    # The folder is new to this run, so the overwrite replaces nothing.
     write_csv(rows, out, mode="overwrite", compression="gzip")
     first = data_files(spark, out)
     write_csv(rows, out, mode="append", compression="gzip")
