@@ -72,9 +72,11 @@ def brute_events(folder):
     return out
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_latest_events_match_brute_force(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables beside the scale folders")
     got = {r.msg_id: (r.revision, r.event_id, r.event_type, r.user_id,
                       r.event_time.astimezone(timezone.utc) if r.event_time else None, r.os, r.amount, r.currency,
                       r.props) for r in M.ingest_message_events(spark, folder).collect()}

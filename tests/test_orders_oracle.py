@@ -143,9 +143,11 @@ def brute_lines(folder):
     return out
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_conversion_matches_brute_force(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables beside the scale folders")
     got = Counter(
         (r.path, tuple(r.member_path), r.batch_id, r.feed, r.order_key, r.status, r.customer, r.placed, r.line_no,
          r.flag, r.sku, r.qty, r.price)
