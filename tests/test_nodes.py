@@ -14,13 +14,15 @@ from xmlyard.plans import messages as M
 GOOD = {(1, 1), (1, 2), (2, 1), (4, 1), (6, 1)}
 
 
-@pytest.fixture(scope="module", params=["made_up", "sf0.001"])
+@pytest.fixture(scope="module", params=["made_up", "sf0.001", "odd"])
 def case(request, spark, tmp_path_factory, data_dir):
     if request.param == "made_up":
         path = str(tmp_path_factory.mktemp("messages"))
         write_tables(spark, path)
         return path, MESSAGES
-    path = os.path.join(data_dir, "sf0.001")
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables beside the scale folders")
     table = pq.read_table(f"{path}/xml_messages.parquet").to_pylist()
     rows = [(r["msg_id"], r["revision"], r["received_at"], r["source"], r["xml"]) for r in table]
     return path, rows
