@@ -249,3 +249,29 @@ def payload_encoding_report(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("feed", "declared_encoding", "status")
         .agg(F.count(F.lit(1)).alias("payloads"), F.sum("bytes").cast("bigint").alias("bytes"))
     )
+
+
+def resend_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files whose raw bytes were landed before under another path,
+    each with the first landing of those bytes (earliest time, then path).
+
+    Files are keyed by the SHA-256 of their bytes and length, so only the
+    digest crosses the shuffle. The first copy per digest comes from an
+    aggregate that combines map-side, so a file resent many times costs one
+    partial row per task; the later copies meet their first copy in a join
+    on the digest. Zero-byte files are not resends of each other.
+    """
+    files = landed_files(spark, folder).filter(F.col("length") > 0).select(
+        "path", "feed", "modification_time",
+        F.sha2("content", 256).alias("digest"), F.col("length").cast("bigint").alias("length"),
+    )
+    first = files.groupBy("digest", "length").agg(
+        F.min_by(F.struct("path", "feed", "modification_time"), F.struct("modification_time", "path")).alias("f"),
+        F.count(F.lit(1)).alias("copies"),
+    ).filter(F.col("copies") >= 2)
+    joined = files.join(first, ["digest", "length"])
+    return joined.filter(F.col("path") != F.col("f.path")).select(
+        "path", "feed", "modification_time",
+        F.col("f.path").alias("first_path"), F.col("f.feed").alias("first_feed"),
+        F.col("f.modification_time").alias("first_modification_time"), "length",
+    )
