@@ -369,42 +369,41 @@ def unpack_nested(
     opened at all; ``password`` opens encrypted members of the outermost
     archive.
     """
-    # entries: (mpath, midx, payload, name, status, error); payload None = failure
-    stack = [([], [], bytes(data), outer_name, "ok", None)]
-    while stack:
-        mpath, midx, payload, name, status, error = stack.pop()
+    # Depth first, one member at a time: a task holds at most one inflated
+    # payload per open layer, never a whole archive's members at once.
+
+    def visit(mpath, midx, payload, name, status, error):
         depth = len(mpath)
         if payload is None:
             yield mpath, midx, depth, None, status, error
-            continue
+            return
         kind = sniff(payload)
         if kind == "plain":
             yield mpath, midx, depth, payload, status, error
-            continue
+            return
         if kind == "lzw":
             yield mpath, midx, depth, None, "unsupported", "LZW (compress) data is not supported"
-            continue
+            return
         if depth >= max_depth:
             yield mpath, midx, depth, None, "limit_exceeded", f"nesting deeper than {max_depth} layers"
-            continue
+            return
         if kind == "gzip":
             inner, gz_status, gz_error = gunzip(payload, max_bytes)
             child_path = mpath + [gzip_layer_name(name)]
             child_idx = midx + [0]
             if inner is None:
-                stack.append((child_path, child_idx, None, None, gz_status, gz_error))
+                yield from visit(child_path, child_idx, None, None, gz_status, gz_error)
             elif gz_status == "trailing_garbage":
-                stack.append((child_path, child_idx, inner, child_path[-1], gz_status, gz_error))
+                yield from visit(child_path, child_idx, inner, child_path[-1], gz_status, gz_error)
             else:
-                stack.append((child_path, child_idx, inner, child_path[-1], status, error))
-            continue
+                yield from visit(child_path, child_idx, inner, child_path[-1], status, error)
+            return
         try:
             zf = open_zip(payload)
             infos = zf.infolist()
         except ContainerError as e:
             yield mpath, midx, depth, None, e.status, str(e)
-            continue
-        children = []
+            return
         for i, info in enumerate(infos):
             if is_dir_entry(info):
                 continue
@@ -414,7 +413,8 @@ def unpack_nested(
             content, m_status, m_error = read_member(zf, info, pwd, max_bytes)
             cpath, cidx = mpath + [info.filename], midx + [i]
             if content is None:
-                children.append((cpath, cidx, None, None, m_status, m_error))
+                yield from visit(cpath, cidx, None, None, m_status, m_error)
             else:
-                children.append((cpath, cidx, content, info.filename, status, error))
-        stack.extend(reversed(children))
+                yield from visit(cpath, cidx, content, info.filename, status, error)
+
+    yield from visit([], [], bytes(data), outer_name, "ok", None)
