@@ -134,3 +134,11 @@ def test_inflate_stream_empty_input():
     assert C.inflate_stream(b"", "raw") == (None, "truncated")
     assert C.inflate_stream(b"", "gzip") == (None, "truncated")
     assert C.inflate_stream(b"", "auto") == (None, "bad_header")
+
+
+def test_gunzip_checks_without_keeping_output():
+    big = gz(b"x" * (3 << 20))
+    assert C.gunzip(big, keep_output=False) == (None, "ok", None)
+    assert C.gunzip(big + b"junk", keep_output=False)[1] == "trailing_garbage"
+    assert C.gunzip(big[:-8] + b"\x00" * 8, keep_output=False)[1] == "bad_checksum"
+    assert C.gunzip(big, max_bytes=1 << 20, keep_output=False)[1] == "limit_exceeded"

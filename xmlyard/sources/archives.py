@@ -19,6 +19,9 @@ from .batches import map_rows
 
 MAX_DEPTH = 4
 MAX_BYTES = 256 << 20
+# The largest value a Spark binary column holds; a larger gunzipped payload
+# cannot be returned and is reported limit_exceeded instead.
+MAX_VALUE_BYTES = (1 << 31) - 1
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -214,7 +217,7 @@ def read_gzip_payloads(files: DataFrame, content: str = "content", keep_partial:
     gz = files.filter(is_gzip(content)).select("path", F.col(content).alias("content"))
 
     def fn(row):
-        payload, status, error = C.gunzip(row["content"], keep_partial=keep_partial)
+        payload, status, error = C.gunzip(row["content"], MAX_VALUE_BYTES, keep_partial=keep_partial)
         yield (row["path"], payload, status, error)
 
     return map_rows(gz, fn, GUNZIP_SCHEMA, max_rows=512, spread_by=("path",))
@@ -401,7 +404,7 @@ def _verify(row):
     kind = C.sniff(data)
     path = row["path"]
     if kind == "gzip":
-        _, status, error = C.gunzip(data)
+        _, status, error = C.gunzip(data, keep_output=False)
         yield (path, None, status, error)
         return
     if path.endswith(GZIP_NAMED):

@@ -116,7 +116,7 @@ def parse_gzip_header(data: bytes, pos: int = 0) -> GzipHeader:
 
 
 def gunzip(
-    data: bytes, max_bytes: int | None = None, keep_partial: bool = False
+    data: bytes, max_bytes: int | None = None, keep_partial: bool = False, keep_output: bool = True
 ) -> tuple[bytes | None, str, str | None]:
     """Inflate every concatenated gzip member of ``data``.
 
@@ -126,10 +126,13 @@ def gunzip(
     length ``bad_length``; data that ends early gives ``truncated``; bad
     deflate data ``corrupt``; more than ``max_bytes`` of output
     ``limit_exceeded``. With ``keep_partial`` a ``truncated`` result still
-    carries the bytes inflated before the data ended.
+    carries the bytes inflated before the data ended. With ``keep_output``
+    false nothing is kept (integrity checks only), so memory stays at one
+    chunk whatever the inflated size, and the payload is None.
     """
     data = bytes(data)
     out = bytearray()
+    total = 0
     pos = 0
     n = len(data)
     try:
@@ -144,8 +147,10 @@ def gunzip(
                 if chunk:
                     crc = zlib.crc32(chunk, crc)
                     size += len(chunk)
-                    out += chunk
-                    if max_bytes is not None and len(out) > max_bytes:
+                    total += len(chunk)
+                    if keep_output:
+                        out += chunk
+                    if max_bytes is not None and total > max_bytes:
                         raise ContainerError("limit_exceeded", f"output exceeds {max_bytes} bytes")
                 if d.eof:
                     break
@@ -155,7 +160,9 @@ def gunzip(
                     if tail:
                         crc = zlib.crc32(tail, crc)
                         size += len(tail)
-                        out += tail
+                        total += len(tail)
+                        if keep_output:
+                            out += tail
                     if not d.eof:
                         raise ContainerError("truncated", "deflate data ends early")
                     break
@@ -168,12 +175,13 @@ def gunzip(
             if stored_size != (size & 0xFFFFFFFF):
                 raise ContainerError("bad_length", "gzip length does not match the data")
             pos = n - len(rest) + 8
+            payload = bytes(out) if keep_output else None
             if pos >= n:
-                return bytes(out), "ok", None
+                return payload, "ok", None
             if data[pos : pos + 2] != GZIP_MAGIC:
-                return bytes(out), "trailing_garbage", f"{n - pos} bytes after the last member"
+                return payload, "trailing_garbage", f"{n - pos} bytes after the last member"
     except ContainerError as e:
-        if keep_partial and e.status == "truncated":
+        if keep_partial and keep_output and e.status == "truncated":
             return bytes(out), e.status, str(e)
         return None, e.status, str(e)
     except zlib.error as e:
