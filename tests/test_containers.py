@@ -142,3 +142,17 @@ def test_gunzip_checks_without_keeping_output():
     assert C.gunzip(big + b"junk", keep_output=False)[1] == "trailing_garbage"
     assert C.gunzip(big[:-8] + b"\x00" * 8, keep_output=False)[1] == "bad_checksum"
     assert C.gunzip(big, max_bytes=1 << 20, keep_output=False)[1] == "limit_exceeded"
+
+
+def test_member_checksum_streams_and_ignores_stored_checks():
+    body = DOC * 5000
+    data = zip_bytes([("a.xml", body), ("b.xml", DOC)])
+    zf = C.open_zip(data)
+    a, b = zf.infolist()
+    assert C.member_checksum(data, a) == (zlib.crc32(body), len(body))
+    stored = zip_bytes([("s.xml", DOC)], method=zipfile.ZIP_STORED)
+    altered = alter_stored_member(stored, "s.xml")
+    info = C.open_zip(altered).infolist()[0]
+    assert C.member_checksum(altered, info)[0] != info.CRC
+    cut = data[: a.header_offset + 40]
+    assert C.member_checksum(cut, a) is None

@@ -361,9 +361,7 @@ RECONCILE_SCHEMA = T.StructType(
 
 
 def _reconcile(row):
-    import zlib
-
-    data = row["content"]
+    data = bytes(row["content"])
     try:
         zf = C.open_zip(data)
     except C.ContainerError:
@@ -371,10 +369,9 @@ def _reconcile(row):
     for i, info in enumerate(zf.infolist()):
         if C.is_dir_entry(info) or info.flag_bits & 1:
             continue
-        out = C.read_member_unchecked(data, info)
-        crc = zlib.crc32(out) if out is not None else None
-        size = len(out) if out is not None else None
-        if out is None or crc != info.CRC or size != info.file_size:
+        actual = C.member_checksum(data, info)
+        crc, size = actual if actual is not None else (None, None)
+        if actual is None or crc != info.CRC or size != info.file_size:
             yield (row["path"], i, info.filename, info.CRC, crc, info.file_size, size)
 
 

@@ -309,24 +309,33 @@ def read_member(
         return None, "corrupt", f"{type(e).__name__}: {e}"
 
 
-def read_member_unchecked(data: bytes, info: zipfile.ZipInfo) -> bytes | None:
-    """Inflate a member straight from its local header, ignoring stored
-    checks; ``None`` when the bytes cannot be inflated."""
+def member_checksum(data: bytes, info: zipfile.ZipInfo) -> tuple[int, int] | None:
+    """CRC-32 and length of a member inflated straight from its local
+    header, ignoring stored checks, one chunk at a time (nothing is kept);
+    ``None`` when the bytes cannot be inflated."""
     try:
         off = info.header_offset
         if data[off : off + 4] != b"PK\x03\x04":
             return None
         name_len, extra_len = struct.unpack_from("<HH", data, off + 26)
         start = off + 30 + name_len + extra_len
-        raw = data[start : start + info.compress_size]
+        raw = memoryview(data)[start : start + info.compress_size]
         if info.compress_type == zipfile.ZIP_STORED:
-            return bytes(raw)
-        if info.compress_type == zipfile.ZIP_DEFLATED:
-            d = zlib.decompressobj(-15)
-            out = d.decompress(raw) + d.flush()
-            return out if d.eof else None
-        return None
-    except (zlib.error, struct.error, IndexError):
+            return zlib.crc32(raw), len(raw)
+        if info.compress_type != zipfile.ZIP_DEFLATED:
+            return None
+        d = zlib.decompressobj(-15)
+        crc, size, view = 0, 0, raw
+        while True:
+            chunk = d.decompress(view, CHUNK)
+            crc, size = zlib.crc32(chunk, crc), size + len(chunk)
+            view = d.unconsumed_tail
+            if d.eof or not view:
+                break
+        tail = d.flush()
+        crc, size = zlib.crc32(tail, crc), size + len(tail)
+        return (crc, size) if d.eof else None
+    except (zlib.error, struct.error, IndexError, ValueError):
         return None
 
 
