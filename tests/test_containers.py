@@ -156,3 +156,9 @@ def test_member_checksum_streams_and_ignores_stored_checks():
     assert C.member_checksum(altered, info)[0] != info.CRC
     cut = data[: a.header_offset + 40]
     assert C.member_checksum(cut, a) is None
+
+
+def test_gunzip_chunks_cover_all_members():
+    text = b"".join(b"line %d\r\n" % i for i in range(50000))
+    data = gz(text[:100000]) + gz(text[100000:]) + b"junk"
+    assert b"".join(C.gunzip_chunks(data)) == text

@@ -475,17 +475,25 @@ LINE_SCHEMA = T.StructType(
 
 
 def _lines(row):
-    payload, status, _ = C.gunzip(row["content"])
-    if payload is None:
+    # Check the whole file first without keeping its text, so a damaged file
+    # gives no lines; then stream the text, holding one chunk and one line.
+    _, status, _ = C.gunzip(row["content"], keep_output=False)
+    if status not in ("ok", "trailing_garbage"):
         return
-    parts = payload.split(b"\n")
-    if parts and parts[-1] == b"":
-        parts.pop()
     path = row["path"]
-    for i, line in enumerate(parts, start=1):
-        if line.endswith(b"\r"):
-            line = line[:-1]
-        yield (path, i, line.decode("utf-8", errors="replace"))
+    number = 0
+    pending = b""
+    for chunk in C.gunzip_chunks(row["content"]):
+        parts = (pending + chunk).split(b"\n")
+        pending = parts.pop()
+        for line in parts:
+            number += 1
+            if line.endswith(b"\r"):
+                line = line[:-1]
+            yield (path, number, line.decode("utf-8", errors="replace"))
+    if pending:
+        # a final line without LF keeps everything, a trailing CR included
+        yield (path, number + 1, pending.decode("utf-8", errors="replace"))
 
 
 def read_gzip_lines(files: DataFrame, suffix: str | None = ".log.gz") -> DataFrame:

@@ -188,6 +188,29 @@ def gunzip(
         return None, "corrupt", f"bad deflate data: {e}"
 
 
+def gunzip_chunks(data: bytes):
+    """The inflated bytes of every concatenated gzip member, chunk by
+    chunk, stopping at bytes that do not start another member. Meant for
+    data that ``gunzip`` has already checked; no integrity test here."""
+    rest = memoryview(bytes(data))
+    while len(rest) >= 2 and bytes(rest[:2]) == GZIP_MAGIC:
+        d = zlib.decompressobj(31)
+        view = rest
+        while True:
+            chunk = d.decompress(view, CHUNK)
+            if chunk:
+                yield chunk
+            view = d.unconsumed_tail
+            if d.eof or not view:
+                break
+        tail = d.flush()
+        if tail:
+            yield tail
+        if not d.eof:
+            return
+        rest = memoryview(d.unused_data)
+
+
 # --------------------------------------------------------------------------
 # raw deflate streams (zlib / gzip / raw wrappers, preset dictionaries)
 # --------------------------------------------------------------------------
