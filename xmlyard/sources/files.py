@@ -21,20 +21,23 @@ def scan_files(
     path: str,
     recursive: bool = True,
     glob: str | None = None,
+    include_dirs: bool = False,
 ) -> DataFrame:
     """Read a directory tree as ``path, modification_time, length, content``.
 
     Spark's ``binaryFile`` source lists the files on the executors' file
-    system. It skips zero-byte files and names starting with ``_`` or ``.``;
-    load such files from a table instead.
+    system. It skips zero-byte files and names starting with ``_`` or
+    ``.``; load such files from a table instead. With ``include_dirs`` the result is the listing
+    of ``scan_file_tree`` (files and the directories their paths imply,
+    without content).
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(path)
-    return df.select(
+    df = reader.load(path).select(
         "path", F.col("modificationTime").alias("modification_time"), "length", "content"
     )
+    return scan_file_tree(df) if include_dirs else df
 
 
 def scan_file_tree(files: DataFrame) -> DataFrame:
