@@ -120,4 +120,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, train: Colu
         part = known.filter(F.col("label") == label).orderBy(F.xxhash64("sample_id"), "sample_id").limit(per_class)
         picked = part if picked is None else picked.unionByName(part)
     # at most 2 * per_class ids
-    return docs.join(F.broadcast(picked), docs["doc_id"] == picked["sample_id"]).select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("sample_id")).select("text", "label")
