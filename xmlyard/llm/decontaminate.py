@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField
 
 from ..session import read_table, ship_package
-from .texts import WordHashes, mix, pieces, with_text_columns
+from .texts import HASHES, mix, pieces, with_text_columns
 
 #: Words of a window that are compared (1) and ignored (0).
 MASKS = ("1110110111", "1101011101011", "11011100111")
@@ -35,7 +35,6 @@ LEAST_EQUAL = 0.8
 BLOCK_WORDS = 4_000_000
 
 WORD = re.compile(r"\w+")
-HASHES = WordHashes()
 
 
 def word_hashes(text: str | None) -> np.ndarray:

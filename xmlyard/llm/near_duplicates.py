@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from ..session import materialize, read_table, ship_package
 from .components import connected_components
-from .texts import WordHashes, if_small, mix, with_text_columns
+from .texts import HASHES, if_small, mix, with_text_columns
 
 SHINGLE = 5
 #: MinHash bands and the values in each: of two sets with a similarity of
@@ -40,7 +40,6 @@ MARGIN = 0.1
 #: Sets in a block. Larger groups are compared block by block.
 BLOCK = 2_000
 
-HASHES = WordHashes()
 FACTORS = mix(np.arange(1, BANDS * BAND_SIZE + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField
 
 from ..session import read_table
-from .texts import WordHashes, labelled_sample, remainder, with_text_columns
+from .texts import HASHES, labelled_sample, remainder, with_text_columns
 
 #: Labelled documents of each class that the model is fitted on, at most.
 SAMPLE = 8_000
@@ -33,7 +33,6 @@ FEATURES = [
     "log_words", "word_length", "distinct_words", "repeated_next", "repeated_apart", "upper_share", "digit_share",
     "symbols_per_word", "marks_per_word", "exclamations_per_word", "words_per_line", "other_letters",
 ]
-HASHES = WordHashes()
 
 
 def features(texts: list[bytes | None]) -> np.ndarray:

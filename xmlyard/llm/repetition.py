@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField
 
 from ..session import read_table
-from .texts import WordHashes, mix, with_text_columns
+from .texts import HASHES, mix, with_text_columns
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
@@ -28,7 +28,6 @@ SYMBOL_LIMIT = 0.5
 #: Fewest words, and the largest percentage of them in repeated runs.
 LEAST_WORDS, BASE_PERCENT = 20, 30
 
-HASHES = WordHashes()
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SHARES = ["dup_line_share", *(f"dup_{n}_word_share" for n in RUN_LIMITS)]
 

@@ -16,11 +16,11 @@ from pyspark.sql.types import StructField, StructType
 from ..session import ship_package
 
 #: Bytes of text that a function gets at once; a longer text comes alone.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 #: Tables up to this size may be sent whole to every task.
 BROADCAST_BYTES = 32 << 20
 #: Distinct words whose hash a Python worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 
 
 def pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -62,6 +62,7 @@ def with_text_columns(
                 arrays = [pa.array(v, type=t, from_pandas=False) for v, t in zip(values, new_types)]
                 names = [*kept, *(f.name for f in fields)]
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *arrays], names=names)
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     return df.select(*(F.col(f"`{c}`") for c in kept), source).mapInArrow(run, out)
 
@@ -95,6 +96,10 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+#: Shared by all functions that run in a worker.
+HASHES = WordHashes()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
