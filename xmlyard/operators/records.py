@@ -61,7 +61,8 @@ def typed(value: Column, data_type: str) -> Column:
         return value
     trimmed = F.btrim(value, F.lit(XML_SPACE))
     if t == "timestamp":
-        has_zone = trimmed.rlike(r"(?i)(z|[+-]\d{2}(:?\d{2})?|utc|gmt)$")
+        # an offset follows a time; in a date alone the last two digits are the day
+        has_zone = trimmed.rlike(r"(?i)(z|utc|gmt|:\d{1,2}(\.\d+)?\s*[+-]\d{1,2}(:?\d{2})?)$")
         naive = trimmed.try_cast("timestamp_ntz")
         as_utc = F.convert_timezone(F.lit("UTC"), F.current_timezone(), naive).cast("timestamp")
         return F.when(has_zone, trimmed.try_cast("timestamp")).otherwise(as_utc)

@@ -104,8 +104,8 @@ def split_prolog(text: str) -> tuple[str, str]:
 
 
 def count_roots(text: str) -> int:
-    """Top-level elements the text parses into when read as a sequence of
-    roots, counting only those that close before any error."""
+    """Top-level elements of a text that parses as a sequence of roots; 0 if
+    it doesn't."""
     prolog, body = split_prolog(text)
     p = _parser()
     depth = [0]
@@ -124,33 +124,35 @@ def count_roots(text: str) -> int:
     try:
         _run(p, prolog + "<r>" + body + "</r>")
     except XmlReject:
-        pass
+        return 0
     return closed[0]
 
 
-def count_top_level_starts(text: str) -> int:
-    """Top-level elements that start after the prolog, counted up to the
-    first error when the text is read as a sequence of roots."""
+def has_one_root(text: str) -> bool:
+    """Whether the text after the prolog, up to its first error, is a single
+    element with no text beside it."""
     prolog, body = split_prolog(text)
     p = _parser()
-    depth = [0]
-    starts = [0]
+    depth, starts, beside = [0], [0], [False]
 
     def start(name, attrs):
         depth[0] += 1
-        if depth[0] == 2:
-            starts[0] += 1
+        starts[0] += depth[0] == 2
 
     def end(name):
         depth[0] -= 1
 
+    def chars(data):
+        beside[0] = beside[0] or (depth[0] == 1 and bool(data.strip(XML_SPACE)))
+
     p.StartElementHandler = start
     p.EndElementHandler = end
+    p.CharacterDataHandler = chars
     try:
         _run(p, prolog + "<r>" + body + "</r>")
     except XmlReject:
         pass
-    return starts[0]
+    return starts[0] == 1 and not beside[0]
 
 
 def fix_ampersands(text: str) -> str:
@@ -166,15 +168,15 @@ def wrap_roots(text: str, wrap_root: str) -> str:
 
 def repair(text: str, wrap_root: str | None = "wrapped") -> tuple[str, bool]:
     """Lenient pre-parse repair: escape bare ``&`` and unknown entity
-    references, then wrap the text after the prolog when it does not hold
-    exactly one root element (several roots, or none).
+    references, then wrap the text after the prolog when it is not one root
+    element (several roots, none, or text beside it).
 
     Returns ``(repaired_text, wrapped)``.
     """
     fixed = fix_ampersands(text)
     if wrap_root is None:
         return fixed, False
-    if count_top_level_starts(fixed) != 1:
+    if not has_one_root(fixed):
         return wrap_roots(fixed, wrap_root), True
     return fixed, False
 

@@ -46,8 +46,8 @@ def message_nodes(spark: SparkSession, folder: str, carry: tuple[str, ...] = ())
 
 
 def partitioned_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    """The node table partitioned by document and kept for jobs that make
-    several passes over it (self-joins, window plus aggregate)."""
+    """The node table partitioned by document, for jobs that make several
+    passes over it (union plus aggregate or window)."""
     return by_document(message_nodes(spark, folder), KEYS)
 
 

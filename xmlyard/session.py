@@ -14,7 +14,6 @@ import tempfile
 import threading
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
@@ -83,17 +82,18 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def by_document(df: DataFrame, keys) -> DataFrame:
-    """Hash-partition a per-document table once by its document key and keep
-    it (memory, spilling to disk) for the several passes a job makes over it.
+    """Hash-partition a per-document table by its document key.
 
+    Nothing is cached beyond the job: a later job reads its tables again and
+    sees what has been added to them. Passes within one job share the shuffle.
     Every later aggregate or window keyed by the document key plus more
     columns then runs inside these partitions without another shuffle,
     since Spark accepts a partitioning on a subset of the grouping keys.
     The node operators are written as such aggregates and windows (a node
     meets its parent or children through a union keyed by id), never as
-    joins. Lost blocks are recomputed from the lineage.
+    joins.
     """
-    return df.repartition(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+    return df.repartition(*keys)
 
 
 def new_output_dir(spark: SparkSession, label: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from . import containers as C
-from .batches import map_rows
+from .batches import map_rows, spread
 
 MAX_DEPTH = 4
 MAX_BYTES = 256 << 20
@@ -180,7 +180,7 @@ def explode_nested_archives(
 def land_archive_members(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The unpacked-members table: one row per plain file and per member
     reached through gzip and ZIP layers (archives themselves are not kept)."""
-    return explode_nested_archives(files, keep=keep).drop("depth")
+    return explode_nested_archives(files, max_bytes=MAX_VALUE_BYTES, keep=keep).drop("depth")
 
 
 def write_members(
@@ -446,9 +446,9 @@ def decrypt_archives(files: DataFrame, passwords: DataFrame) -> DataFrame:
     join lets Spark broadcast the password table when its measured size is
     under the broadcast threshold and shuffle it otherwise.
     """
-    zips = files.filter(is_zip()).select("path", "content")
+    zips = spread(files.filter(is_zip()).select("path", "content"), ("path",))
     keyed = zips.join(passwords.select("path", "password"), "path", "left")
-    return map_rows(keyed, _encrypted_members, MEMBER_SCHEMA, max_rows=512, spread_by=("path",))
+    return map_rows(keyed, _encrypted_members, MEMBER_SCHEMA, max_rows=512)
 
 
 def checksums(df: DataFrame, keys=("path",), content: str = "content") -> DataFrame:
@@ -475,11 +475,6 @@ LINE_SCHEMA = T.StructType(
 
 
 def _lines(row):
-    # Check the whole file first without keeping its text, so a damaged file
-    # gives no lines; then stream the text, holding one chunk and one line.
-    _, status, _ = C.gunzip(row["content"], keep_output=False)
-    if status not in ("ok", "trailing_garbage"):
-        return
     path = row["path"]
     number = 0
     pending = b""
@@ -498,7 +493,8 @@ def _lines(row):
 
 def read_gzip_lines(files: DataFrame, suffix: str | None = ".log.gz") -> DataFrame:
     """One row per LF-terminated line of gzipped text files (all members);
-    the LF and one CR before it are dropped; ``line_no`` is 1-based."""
+    the LF and one CR before it are dropped; ``line_no`` is 1-based. A damaged
+    file gives the lines up to the damage; ``verify_archives`` names it."""
     src = files
     if suffix:
         src = src.filter(F.col("path").endswith(suffix))

@@ -14,7 +14,9 @@ Status vocabulary used across the package::
 
 from __future__ import annotations
 
+import bz2
 import io
+import lzma
 import struct
 import zipfile
 import zlib
@@ -29,7 +31,8 @@ LZW_MAGIC = b"\x1f\x9d"  # Unix compress
 # Suffixes that name a gzip (or compress) layer; dropping one names the payload.
 GZIP_SUFFIXES = (".gz", "-gz", ".z", "-z", "_z", ".Z")
 
-CHUNK = 1 << 20
+CHUNK = 1 << 20  # most output at once
+SLICE = 1 << 16  # input at once
 
 
 def sniff(data: bytes | None) -> str:
@@ -115,6 +118,35 @@ def parse_gzip_header(data: bytes, pos: int = 0) -> GzipHeader:
     return GzipHeader(bool(flags & 0x01), mtime, os_byte, extra, name, comment, p)
 
 
+class Inflated:
+    """The bytes of one deflate stream that begins at ``start``, chunk by
+    chunk; then ``end`` is the offset after it. Input is fed in slices of
+    fixed size, so the time is in proportion to the input."""
+
+    def __init__(self, data, start: int, decompressor=None):
+        self.data, self.end = memoryview(data), start
+        self.decompressor = decompressor or zlib.decompressobj(-15)
+
+    def __iter__(self):
+        d, at, feed = self.decompressor, self.end, b""
+        while not d.eof:
+            if not feed:
+                feed = self.data[at : at + SLICE]
+                at += len(feed)
+                if not feed:
+                    tail = d.flush()
+                    if tail:
+                        yield tail
+                    if not d.eof:
+                        raise ContainerError("truncated", "deflate data ends early")
+                    break
+            chunk = d.decompress(feed, CHUNK)
+            feed = d.unconsumed_tail
+            if chunk:
+                yield chunk
+        self.end = at - len(d.unused_data)
+
+
 def gunzip(
     data: bytes, max_bytes: int | None = None, keep_partial: bool = False, keep_output: bool = True
 ) -> tuple[bytes | None, str, str | None]:
@@ -138,43 +170,24 @@ def gunzip(
     try:
         while True:
             hdr = parse_gzip_header(data, pos)
-            d = zlib.decompressobj(-15)
-            crc = 0
-            size = 0
-            view = memoryview(data)[hdr.end :]
-            while True:
-                chunk = d.decompress(view, CHUNK)
-                if chunk:
-                    crc = zlib.crc32(chunk, crc)
-                    size += len(chunk)
-                    total += len(chunk)
-                    if keep_output:
-                        out += chunk
-                    if max_bytes is not None and total > max_bytes:
-                        raise ContainerError("limit_exceeded", f"output exceeds {max_bytes} bytes")
-                if d.eof:
-                    break
-                view = d.unconsumed_tail
-                if not view:
-                    tail = d.flush()
-                    if tail:
-                        crc = zlib.crc32(tail, crc)
-                        size += len(tail)
-                        total += len(tail)
-                        if keep_output:
-                            out += tail
-                    if not d.eof:
-                        raise ContainerError("truncated", "deflate data ends early")
-                    break
-            rest = d.unused_data
-            if len(rest) < 8:
+            crc = size = 0
+            member = Inflated(data, hdr.end)
+            for chunk in member:
+                crc = zlib.crc32(chunk, crc)
+                size += len(chunk)
+                total += len(chunk)
+                if keep_output:
+                    out += chunk
+                if max_bytes is not None and total > max_bytes:
+                    raise ContainerError("limit_exceeded", f"output exceeds {max_bytes} bytes")
+            if n - member.end < 8:
                 raise ContainerError("truncated", "gzip trailer missing or cut short")
-            stored_crc, stored_size = struct.unpack_from("<II", rest, 0)
+            stored_crc, stored_size = struct.unpack_from("<II", data, member.end)
             if stored_crc != crc:
                 raise ContainerError("bad_checksum", "gzip CRC-32 does not match the data")
             if stored_size != (size & 0xFFFFFFFF):
                 raise ContainerError("bad_length", "gzip length does not match the data")
-            pos = n - len(rest) + 8
+            pos = member.end + 8
             payload = bytes(out) if keep_output else None
             if pos >= n:
                 return payload, "ok", None
@@ -189,26 +202,17 @@ def gunzip(
 
 
 def gunzip_chunks(data: bytes):
-    """The inflated bytes of every concatenated gzip member, chunk by
-    chunk, stopping at bytes that do not start another member. Meant for
-    data that ``gunzip`` has already checked; no integrity test here."""
-    rest = memoryview(bytes(data))
-    while len(rest) >= 2 and bytes(rest[:2]) == GZIP_MAGIC:
-        d = zlib.decompressobj(31)
-        view = rest
-        while True:
-            chunk = d.decompress(view, CHUNK)
-            if chunk:
-                yield chunk
-            view = d.unconsumed_tail
-            if d.eof or not view:
-                break
-        tail = d.flush()
-        if tail:
-            yield tail
-        if not d.eof:
-            return
-        rest = memoryview(d.unused_data)
+    """The inflated bytes of every concatenated gzip member, chunk by chunk,
+    as far as they can be read: damage or bytes that start no other member
+    end the output. Checksums aren't compared."""
+    data, pos = bytes(data), 0
+    try:
+        while data[pos : pos + 2] == GZIP_MAGIC:
+            member = Inflated(data, parse_gzip_header(data, pos).end)
+            yield from member
+            pos = member.end + 8
+    except (ContainerError, zlib.error):
+        return
 
 
 # --------------------------------------------------------------------------
@@ -236,7 +240,7 @@ def inflate_stream(
         if data[:2] != GZIP_MAGIC:
             return None, "bad_header"
         payload, status, _ = gunzip(data)
-        if status == "trailing_garbage":
+        if status in ("trailing_garbage", "bad_length"):
             return None, "corrupt"
         return payload, status
     if w == "zlib":
@@ -282,9 +286,9 @@ def inflate_stream(
 def open_zip(data: bytes) -> zipfile.ZipFile:
     try:
         return zipfile.ZipFile(io.BytesIO(bytes(data)))
-    except zipfile.BadZipFile as e:
-        raise ContainerError("corrupt", f"unreadable ZIP directory: {e}") from None
-    except (EOFError, OSError, ValueError, struct.error) as e:
+    except NotImplementedError as e:
+        raise ContainerError("unsupported", f"ZIP of a newer format: {e}") from None
+    except (zipfile.BadZipFile, EOFError, OSError, ValueError, struct.error) as e:
         raise ContainerError("corrupt", f"unreadable ZIP directory: {e}") from None
 
 
@@ -313,12 +317,12 @@ def read_member(
                 if max_bytes is not None and len(out) > max_bytes:
                     return None, "limit_exceeded", f"member inflates past {max_bytes} bytes"
         return bytes(out), "ok", None
+    except NotImplementedError as e:  # a RuntimeError too, so it comes first
+        return None, "unsupported", str(e)
     except RuntimeError as e:
         if encrypted:
             return None, "bad_password", "wrong password"
         return None, "corrupt", str(e)
-    except NotImplementedError as e:
-        return None, "unsupported", str(e)
     except zipfile.BadZipFile as e:
         if encrypted:
             return None, "bad_password", "wrong password"
@@ -326,7 +330,7 @@ def read_member(
         if "CRC" in msg:
             return None, "bad_checksum", msg
         return None, "corrupt", msg
-    except (zlib.error, EOFError, OSError, ValueError, struct.error) as e:
+    except (zlib.error, lzma.LZMAError, EOFError, OSError, ValueError, struct.error) as e:
         if encrypted:
             return None, "bad_password", "wrong password"
         return None, "corrupt", f"{type(e).__name__}: {e}"
@@ -345,23 +349,32 @@ def member_checksum(data: bytes, info: zipfile.ZipInfo) -> tuple[int, int] | Non
         raw = memoryview(data)[start : start + info.compress_size]
         if info.compress_type == zipfile.ZIP_STORED:
             return zlib.crc32(raw), len(raw)
-        if info.compress_type != zipfile.ZIP_DEFLATED:
-            return None
-        d = zlib.decompressobj(-15)
-        crc, size, view = 0, 0, raw
-        while True:
-            chunk = d.decompress(view, CHUNK)
+        crc = size = 0
+        for chunk in _member_chunks(raw, info.compress_type):
             crc, size = zlib.crc32(chunk, crc), size + len(chunk)
-            view = d.unconsumed_tail
-            if d.eof or not view:
-                break
-        tail = d.flush()
-        crc, size = zlib.crc32(tail, crc), size + len(tail)
-        return (crc, size) if d.eof else None
-    except (zlib.error, struct.error, IndexError, ValueError):
+        return crc, size
+    except (ContainerError, zlib.error, lzma.LZMAError, OSError, struct.error, IndexError, ValueError):
         return None
 
 
+def _member_chunks(raw: memoryview, method: int):
+    """A ZIP member's bytes from its compressed data."""
+    if method == zipfile.ZIP_DEFLATED:
+        yield from Inflated(raw, 0)
+        return
+    makers = {zipfile.ZIP_BZIP2: bz2.BZ2Decompressor, zipfile.ZIP_LZMA: zipfile.LZMADecompressor}
+    if method not in makers:
+        raise ContainerError("unsupported", f"compression method {method}")
+    d = makers[method]()
+    for at in range(0, len(raw), SLICE):
+        if d.eof:
+            break
+        yield d.decompress(bytes(raw[at : at + SLICE]))
+    # a ZIP may store LZMA data without an end marker
+    if not d.eof and method != zipfile.ZIP_LZMA:
+        raise ContainerError("truncated", "compressed data ends early")
+
+
 def dos_time(info: zipfile.ZipInfo) -> datetime | None:
     try:
         return datetime(*info.date_time)
@@ -395,7 +408,7 @@ def unpack_nested(
     data: bytes,
     outer_name: str,
     max_depth: int = 4,
-    max_bytes: int = 256 << 20,
+    max_bytes: int | None = None,
     password: bytes | None = None,
     member_filter=None,
 ):
@@ -404,7 +417,7 @@ def unpack_nested(
     Yields ``(member_path, member_index, depth, content, status, error)`` per
     final payload, outermost layer first. ``depth`` is the number of layers
     opened. Nesting past ``max_depth`` or a payload inflating past
-    ``max_bytes`` gives ``limit_exceeded``; an empty archive yields nothing.
+    ``max_bytes`` (if given) gives ``limit_exceeded``; an empty archive yields nothing.
     ``member_filter(name) -> bool`` limits which first-level ZIP members are
     opened at all; ``password`` opens encrypted members of the outermost
     archive.

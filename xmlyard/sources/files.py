@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import codecs
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,13 +119,14 @@ def decode_payload(data: bytes | None) -> tuple[str | None, str, str | None]:
     data = bytes(data)
     enc = declared_encoding(data)
     try:
-        codec = codecs.lookup(enc)
-    except LookupError:
+        text = data.decode(enc)
+        text.encode("utf-8")  # some codecs let through halves of surrogate pairs
+    except LookupError:  # unknown, or a codec that isn't for text
         return None, "bad_encoding", f"unknown encoding {enc}"
-    try:
-        text = data.decode(codec.name)
     except UnicodeDecodeError as e:
         return None, "bad_encoding", f"invalid {enc} bytes at offset {e.start}"
+    except UnicodeError as e:
+        return None, "bad_encoding", f"invalid {enc} text: {e}"
     if text.startswith("﻿"):
         text = text[1:]
     return text, "ok", None

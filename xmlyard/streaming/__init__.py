@@ -2,15 +2,15 @@
 
 Every job reads a folder of Parquet files as a file stream, so files that
 land there later are picked up by the next run, and handles each
-micro-batch in ``foreachBatch``. A batch's output goes to a place named by
-its batch id and is written with overwrite, so a batch that Spark replays
-after a failure replaces its own earlier attempt: together with the
-query's checkpoint this gives each input row exactly one effect, across
-stops and restarts.
+micro-batch in ``foreachBatch``. Merging a batch into a table twice changes
+nothing, and appended output is named by checkpoint and batch, of which
+readers take one attempt. So a batch that Spark replays after a failure
+counts once, and a new checkpoint adds to what is there.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +20,19 @@ from pyspark.sql.types import StructType
 def file_stream(
     spark: SparkSession, source_dir: str, schema: StructType, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """New Parquet files of ``source_dir`` as a stream, oldest first."""
-    reader = spark.readStream.schema(schema)
+    """New Parquet files of ``source_dir`` as a stream, oldest first, however
+    old they are when they land."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(source_dir)
 
 
+def checkpoint_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that Spark gives a checkpoint when its first run starts."""
+    return json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"].replace("-", "")
+
+
 def run_available(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],

@@ -30,10 +30,11 @@ def catalog_rows(files: DataFrame) -> DataFrame:
     )
 
 
-def merge_catalog(spark: SparkSession, catalog_dir: str, rows: DataFrame, version: int) -> DataFrame:
-    """Write catalog version ``version``: the newest version below it with
-    ``rows`` merged in by path, latest modification time first."""
-    previous = V.read_latest(spark, catalog_dir, before=version)
+def merge_catalog(spark: SparkSession, catalog_dir: str, rows: DataFrame) -> DataFrame:
+    """Write the next catalog version: the newest one with ``rows`` merged in
+    by path, latest modification time first."""
+    version = V.next_version(spark, catalog_dir)
+    previous = V.read_latest(spark, catalog_dir)
     merged = rows if previous is None else previous.select(*CATALOG_COLUMNS).unionByName(rows)
     best = merged.groupBy("path").agg(
         F.max_by(F.struct(*CATALOG_COLUMNS[1:]), F.struct("modification_time", "crc32", "length")).alias("r")
@@ -53,7 +54,7 @@ def incremental_file_catalog(
     run into the catalog at ``catalog_dir``, then stop."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_catalog(batch.sparkSession, catalog_dir, catalog_rows(batch), batch_id)
+        merge_catalog(batch.sparkSession, catalog_dir, catalog_rows(batch))
 
     stream = file_stream(spark, source_dir, files_schema, files_per_trigger)
     run_available(stream, handle, checkpoint_dir)
