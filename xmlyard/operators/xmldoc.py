@@ -26,10 +26,12 @@ PREDEFINED_ENTITY = r"(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);"
 _AMP_OR_SKIP = re.compile(
     r"(<!\[CDATA\[.*?\]\]>|<!--.*?-->)|&(?!" + PREDEFINED_ENTITY + ")", re.S
 )
-_PROLOG = re.compile(
-    r"\A(?:﻿)?(?:\s+|<\?xml\s.*?\?>|<\?.*?\?>|<!--.*?-->|<!DOCTYPE(?:[^\[>]|\[[^\]]*\])*>)*",
-    re.S,
-)
+# A doctype: its name, then an external id and declarations in brackets, in
+# which quoted text, comments and instructions may hold any of ``]`` and ``>``.
+_DOCTYPE = r"""<!DOCTYPE\s+[^\s\[>"']+((?:[^\[>"']|"[^"]*"|'[^']*')*+(?:\[(?:<!--.*?-->|<\?.*?\?>|"[^"]*"|'[^']*'|[^\]"'])*+\]\s*+)?+)>"""
+_BEFORE_DOCTYPE = re.compile(r"\A(?:﻿)?(?:\s+|<\?.*?\?>|<!--.*?-->)*+", re.S)
+_DOCTYPE_HERE = re.compile(_DOCTYPE, re.S)
+_PROLOG = re.compile(r"\A(?:﻿)?(?:\s+|<\?.*?\?>|<!--.*?-->|" + _DOCTYPE + ")*", re.S)
 
 
 class XmlReject(Exception):
@@ -64,9 +66,26 @@ def _ignore(*args):
     return None
 
 
+def find_doctype(text: str) -> re.Match | None:
+    """The document's doctype; group 1 is what follows its name."""
+    if "<!DOCTYPE" not in text:
+        return None
+    return _DOCTYPE_HERE.match(text, _BEFORE_DOCTYPE.match(text).end())
+
+
+def without_declarations(text: str) -> str:
+    """The text with spaces for all that a doctype declares, so that no
+    entity or default attribute of it gets into the document. Line numbers
+    stay."""
+    found = find_doctype(text)
+    if not found:
+        return text
+    a, b = found.span(1)
+    return text[:a] + re.sub(r"[^\n]", " ", text[a:b]) + text[b:]
+
+
 def _run(p: expat.XMLParserType, text: str) -> None:
-    if text.startswith(BOM):
-        text = text[1:]
+    text = without_declarations(text.removeprefix(BOM))
     try:
         p.Parse(text.encode("utf-8"), True)
     except expat.ExpatError as e:
@@ -190,41 +209,6 @@ NODE_FIELDS = (
 )
 
 
-_PROLOG_TOKEN = re.compile(rb"\s+|<\?.*?\?>|<!--.*?-->", re.S)
-
-
-def _find_doctype(raw: bytes) -> int:
-    """Byte offset of the ``<!DOCTYPE`` that opens the document type."""
-    pos = 3 if raw.startswith(b"\xef\xbb\xbf") else 0
-    while pos < len(raw):
-        if raw.startswith(b"<!DOCTYPE", pos):
-            return pos
-        m = _PROLOG_TOKEN.match(raw, pos)
-        if not m or m.end() == pos:
-            break
-        pos = m.end()
-    return raw.find(b"<!DOCTYPE")
-
-
-def _doctype_value(raw: bytes, start: int) -> str:
-    """Text of a doctype after ``<!DOCTYPE`` and one space, up to its ``>``,
-    skipping bracketed internal subsets."""
-    i = start + 9
-    j = i + 1
-    n = len(raw)
-    depth = 0
-    while j < n:
-        c = raw[j]
-        if c == 0x5B:  # [
-            depth += 1
-        elif c == 0x5D:  # ]
-            depth -= 1
-        elif c == 0x3E and depth <= 0:  # >
-            break
-        j += 1
-    return raw[i + 1 : j].decode("utf-8", errors="replace")
-
-
 def shred(text: str) -> list[tuple]:
     """All nodes of one well-formed document, in document order.
 
@@ -233,9 +217,7 @@ def shred(text: str) -> list[tuple]:
     the start and end events from one counter, so a descendant's interval
     lies inside its ancestor's. Raises ``XmlReject`` for a malformed text.
     """
-    if text.startswith(BOM):
-        text = text[1:]
-    raw = text.encode("utf-8")
+    text = text.removeprefix(BOM)
     p = _parser()
     nodes: list[list] = []
     stack: list[list] = []  # open nodes
@@ -281,7 +263,8 @@ def shred(text: str) -> list[tuple]:
 
     def doctype_start(name, sysid, pubid, internal):
         flush()
-        node = open_node("doctype", "", _doctype_value(raw, _find_doctype(raw)), [])
+        doctype = find_doctype(text)
+        node = open_node("doctype", "", doctype[0][10:-1] if doctype else name, [])
         state["doctype"] = node
 
     def doctype_end():
@@ -332,10 +315,7 @@ def shred(text: str) -> list[tuple]:
 
     doc = open_node("document", "", "", [])
     stack.append(doc)
-    try:
-        p.Parse(raw, True)
-    except expat.ExpatError as e:
-        raise XmlReject(expat.errors.messages[e.code], e.lineno, e.offset + 1) from None
+    _run(p, text)
     stack.pop()
     close_node(doc)
     return [tuple(n) for n in nodes]
