@@ -47,8 +47,9 @@ def message_nodes(spark: SparkSession, folder: str, carry: tuple[str, ...] = ())
 
 def partitioned_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """The node table partitioned by document, for jobs that make several
-    passes over it (union plus aggregate or window)."""
-    return by_document(message_nodes(spark, folder), KEYS)
+    passes over it (union plus aggregate or window). It is parsed once and
+    written to the shared folder, anew for each job."""
+    return by_document(materialize(message_nodes(spark, folder)), KEYS)
 
 
 # --------------------------------------------------------------------------
