@@ -430,6 +430,22 @@ def with_adjacent_attributes(nodes: DataFrame, name: str = "at", keys=DOC_KEYS)
     )
 
 
+def nearest_named_attributes(nodes: DataFrame, name: str, case_sensitive: bool = True, keys=DOC_KEYS) -> DataFrame:
+    """Each attribute with the positions of the nearest attributes named
+    ``name`` before and after it in the same element, NULL if none.
+
+    The matching positions are found once per element, inside its own row."""
+    hits = F.filter(
+        F.transform("attrs", lambda a, i: F.when(name_matches(a["name"], name, case_sensitive), i)), lambda i: i.isNotNull()
+    )
+    el = nodes.filter(F.col("kind") == "element").select(*keys, "node_id", hits.alias("hits"), F.posexplode("attrs").alias("position", "attr"))
+    return el.select(
+        *keys, "node_id", "position",
+        F.array_max(F.filter("hits", lambda i: i < F.col("position"))).alias("prev_position"),
+        F.array_min(F.filter("hits", lambda i: i > F.col("position"))).alias("next_position"),
+    )
+
+
 def extract_subtrees(nodes: DataFrame, root_where: Column, keys=DOC_KEYS, levels: int | None = None) -> DataFrame:
     """Copy each selected node and its descendants out as a document of its
     own, renumbered from 0 in preorder.

@@ -22,6 +22,7 @@ class ColumnSpec:
     name: str
     path: tuple[str, ...]
     data_type: str
+    position: int | None = None
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ def read_spec(specs: DataFrame, spec_name: str) -> RecordSpec:
         raise ValueError(f"no spec named {spec_name!r}")
     return RecordSpec(
         tuple(rows[0]["record_path"]),
-        tuple(ColumnSpec(r["column_name"], tuple(r["path"]), r["data_type"]) for r in rows),
+        tuple(ColumnSpec(r["column_name"], tuple(r["path"]), r["data_type"], r["position"]) for r in rows),
     )
 
 

@@ -16,6 +16,7 @@ Parsing rules shared by every job:
 from __future__ import annotations
 
 import re
+from collections import Counter
 from xml.parsers import expat
 
 BOM = "﻿"
@@ -321,6 +322,26 @@ def shred(text: str) -> list[tuple]:
     return [tuple(n) for n in nodes]
 
 
+def path_values(text: str) -> dict[str, str]:
+    """Values of all elements and attributes of one well-formed document by
+    path, such as ``/event[1]/tags[1]/tag[2]`` and ``/event[1]/@type``. Steps
+    count same-named siblings; an element's value joins its own data and
+    CDATA. Raises ``XmlReject`` for a malformed text."""
+    values: dict[str, str] = {}
+    paths: dict[int, str] = {}
+    seen: Counter = Counter()
+    for node_id, parent_id, _, _, _, kind, name, value, attrs in shred(text):
+        if kind == "element":
+            seen[parent_id, name] += 1
+            path = f"{paths.get(parent_id, '')}/{name}[{seen[parent_id, name]}]"
+            paths[node_id] = path
+            values[path] = ""
+            values.update((f"{path}/@{attr}", v) for attr, v in attrs)
+        elif kind in ("data", "cdata"):
+            values[paths[parent_id]] += value
+    return values
+
+
 # --------------------------------------------------------------------------
 # records by column spec
 # --------------------------------------------------------------------------
@@ -391,7 +412,32 @@ def parse_tree(text: str) -> list[_El]:
     return tops
 
 
-def _attr(el: _El, name: str):
+def elements_at(tops: list[_El], path: list[str]) -> list[_El]:
+    """All elements at a path of names from the top level, in document order."""
+    found, level = [], tops
+    for name in path:
+        found = [el for el in level if el.name == name]
+        level = [child for el in found for child in el.children]
+    return found
+
+
+def content_paths(tops: list[_El]) -> Counter:
+    """How many elements and attributes at each path, such as ``/a/b`` and
+    ``/a/b/@c``, hold more than whitespace of their own."""
+    counts: Counter = Counter()
+    todo = [(el, f"/{el.name}") for el in tops]
+    while todo:
+        el, path = todo.pop()
+        if any(t.strip(XML_SPACE) for t in el.texts):
+            counts[path] += 1
+        for i in range(0, len(el.attrs), 2):
+            if el.attrs[i + 1].strip(XML_SPACE):
+                counts[f"{path}/@{el.attrs[i]}"] += 1
+        todo.extend((child, f"{path}/{child.name}") for child in el.children)
+    return counts
+
+
+def attribute(el: _El, name: str):
     a = el.attrs
     for i in range(0, len(a), 2):
         if a[i] == name:
@@ -405,7 +451,7 @@ def _first_match(children: list[_El], steps: list[str], attr: str | None):
         if child.name != head:
             continue
         if len(steps) == 1:
-            if attr is None or _attr(child, attr) is not None:
+            if attr is None or attribute(child, attr) is not None:
                 return child
         else:
             hit = _first_match(child.children, steps[1:], attr)
@@ -454,7 +500,7 @@ def extract_records(
         if el is None:
             return None
         if attr is not None:
-            return _attr(el, attr)
+            return attribute(el, attr)
         return "".join(el.texts)
 
     def emit(chain):

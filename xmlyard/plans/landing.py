@@ -80,6 +80,11 @@ def list_zip_entries(spark: SparkSession, folder: str) -> DataFrame:
     return A.list_zip_entries(landed_files(spark, folder))
 
 
+def zip_entry_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored versions, file attributes and extra field of every ZIP entry."""
+    return A.zip_entry_attributes(landed_files(spark, folder))
+
+
 def summarize_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Entry count, comment and size totals per landed ZIP file."""
     return A.summarize_archives(landed_files(spark, folder))

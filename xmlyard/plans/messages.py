@@ -108,6 +108,90 @@ def flatten_records(spark: SparkSession, folder: str) -> DataFrame:
     return flatten(message_documents(messages(spark, folder)), spec)
 
 
+NESTED_EVENT = (
+    "id string, type string, user string, at string, device struct<os:string,text:string>,"
+    " amount struct<currency:string,text:string>, props string, tags array<string>"
+)
+
+
+def _nested_event(row):
+    """The document as one nested record if its root is an event."""
+    try:
+        tops = xmldoc.parse_tree(row["xml"])
+    except xmldoc.XmlReject:
+        return
+
+    def text(el):
+        joined = "".join(el.texts)
+        return joined if joined.strip(xmldoc.XML_SPACE) else ""
+
+    for event in xmldoc.elements_at(tops, ["event"]):
+        def first(name, attr):
+            found = xmldoc.elements_at(event.children, [name])
+            return {attr: xmldoc.attribute(found[0], attr), "text": text(found[0])} if found else None
+
+        props = xmldoc.elements_at(event.children, ["props"])
+        yield (
+            row["msg_id"], row["revision"], *(xmldoc.attribute(event, a) for a in ("id", "type", "user", "at")),
+            first("device", "os"), first("amount", "currency"), text(props[0]) if props else None,
+            [text(tag) for tag in xmldoc.elements_at(event.children, ["tags", "tag"])],
+        )
+
+
+def nested_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every well-formed event message as one nested record of strings, with
+    all its tags as a list."""
+    docs = message_documents(messages(spark, folder)).select(*KEYS, "xml")
+    schema = T.StructType([docs.schema[k] for k in KEYS] + T.StructType.fromDDL(NESTED_EVENT).fields)
+    return map_rows(docs, _nested_event, schema)
+
+
+# --------------------------------------------------------------------------
+# changes between revisions
+# --------------------------------------------------------------------------
+
+
+def _path_entries(row):
+    """One text ``path NUL value`` per element and attribute; XML holds no NUL."""
+    try:
+        values = xmldoc.path_values(row["xml"])
+    except xmldoc.XmlReject:
+        return
+    yield (row["msg_id"], row["revision"], [f"{path}\0{value}" for path, value in values.items()])
+
+
+def diff_message_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each element and attribute that a correction added, removed or gave
+    another value, against the message's previous well-formed revision.
+
+    Only messages with several revisions are parsed. Two revisions meet in a
+    window over the message, and Spark's array functions keep what differs."""
+    per_message = Window.partitionBy("msg_id")
+    docs = message_documents(messages(spark, folder)).select(*KEYS, "xml")
+    revised = docs.withColumn("n", F.count(F.lit(1)).over(per_message)).filter("n > 1").drop("n")
+    schema = T.StructType([docs.schema[k] for k in KEYS] + [T.StructField("entries", T.ArrayType(T.StringType()))])
+    by_revision = per_message.orderBy("revision")
+    pairs = map_rows(revised, _path_entries, schema).select(
+        *KEYS, "entries",
+        F.lag("revision").over(by_revision).alias("previous_revision"),
+        F.lag("entries").over(by_revision).alias("previous"),
+    ).filter("previous_revision IS NOT NULL")
+
+    def side(entries: Column, is_new: bool) -> Column:
+        return F.transform(entries, lambda e: F.struct(
+            F.substring_index(e, "\0", 1).alias("path"), F.lit(is_new).alias("is_new"),
+            F.substr(e, F.instr(e, "\0") + 1).alias("value"),
+        ))
+
+    changed = F.concat(side(F.array_except("entries", "previous"), True), side(F.array_except("previous", "entries"), False))
+    return pairs.select(*KEYS, "previous_revision", F.explode(changed).alias("c")).groupBy(
+        *KEYS, "previous_revision", F.col("c.path").alias("path")
+    ).agg(
+        F.max(F.when(~F.col("c.is_new"), F.col("c.value"))).alias("old_value"),
+        F.max(F.when(F.col("c.is_new"), F.col("c.value"))).alias("new_value"),
+    )
+
+
 # --------------------------------------------------------------------------
 # latest revision per message, merged into a target table
 # --------------------------------------------------------------------------
@@ -354,6 +438,11 @@ def with_adjacent_attributes(spark: SparkSession, folder: str) -> DataFrame:
     return N.with_adjacent_attributes(message_nodes(spark, folder), "at")
 
 
+def nearest_named_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """For every attribute the nearest ones named ``TYPE`` in any case."""
+    return N.nearest_named_attributes(message_nodes(spark, folder), "TYPE", case_sensitive=False)
+
+
 def serialize_message_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return serialize_nodes(partitioned_nodes(spark, folder))
 

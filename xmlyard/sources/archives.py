@@ -312,6 +312,41 @@ def list_zip_entries(files: DataFrame) -> DataFrame:
     )
 
 
+ENTRY_ATTRIBUTES_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("entry_index", T.IntegerType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("version", T.IntegerType()),
+        T.StructField("version_needed", T.IntegerType()),
+        T.StructField("disk", T.IntegerType()),
+        T.StructField("internal_attr", T.IntegerType()),
+        T.StructField("external_attr", T.LongType()),
+        T.StructField("extra", T.BinaryType()),
+    ]
+)
+
+
+def _entry_attributes(row):
+    try:
+        zf = C.open_zip(row["content"])
+    except C.ContainerError:
+        return
+    for i, info in enumerate(zf.infolist()):
+        # zipfile splits both 16-bit version fields into their bytes
+        version = info.create_system << 8 | info.create_version
+        needed = info.reserved << 8 | info.extract_version
+        yield (row["path"], i, info.filename, version, needed, info.volume, info.internal_attr, info.external_attr, info.extra)
+
+
+def zip_entry_attributes(files: DataFrame) -> DataFrame:
+    """What restoring files needs beside ``list_zip_entries``: the stored
+    versions, disk number, file attributes and extra field of every entry."""
+    return map_rows(
+        files.filter(is_zip()).select("path", "content"), _entry_attributes, ENTRY_ATTRIBUTES_SCHEMA, spread_by=("path",)
+    )
+
+
 SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
