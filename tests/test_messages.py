@@ -14,7 +14,6 @@ from xmlyard.operators import edits, nodes as N, xmldoc
 from xmlyard.operators.serialize import serialize_nodes
 from xmlyard.plans import messages as M
 from xmlyard.session import read_table
-from xmlyard.sinks import versions as V
 
 UTC = dt.timezone.utc
 
@@ -48,7 +47,7 @@ def test_merge_is_idempotent_and_keeps_higher_revision(spark, folder, scratch):
     older = msgs.filter((F.col("msg_id") == 1) & (F.col("revision") == 1))
     after = {r.msg_id: r.revision for r in M.ingest_events(spark, older, specs, target).collect()}
     assert after[1] == 2
-    quarantined = {r.msg_id for r in V.read_latest(spark, f"{target}/quarantine").collect()}
+    quarantined = {r.msg_id for r in M.read_quarantine(spark, target).collect()}
     assert quarantined == {3, 4, 5, 7, 8}
 
 

@@ -12,7 +12,7 @@ Sub-packages:
 * ``functions`` -- column functions: entities, escaping, whitespace
 * ``operators`` -- per-document XML helpers, spec-driven flattening, the node
   table and everything built on it
-* ``sinks``     -- CSV, gzip and XML writers, numbered table versions
+* ``sinks``     -- CSV, gzip and XML writers, tables updated by key
 * ``plans``     -- end-to-end jobs (order conversion, message ingestion, profiles)
 * ``streaming`` -- the same jobs run incrementally with Structured Streaming
 """

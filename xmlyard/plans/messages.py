@@ -24,7 +24,7 @@ from ..operators import documents as D, edits, nodes as N, xmldoc
 from ..operators.records import RecordSpec, read_spec, typed, utc_date
 from ..operators.serialize import serialize_nodes
 from ..session import by_document, materialize, new_output_dir, read_table
-from ..sinks import versions as V
+from ..sinks.upserts import UpsertTable
 from ..sources.batches import map_rows
 
 EVENT_SPEC = "events"
@@ -250,53 +250,30 @@ def event_rows(candidates: DataFrame, spec: RecordSpec) -> DataFrame:
 
 
 EVENT_COLUMNS = ["msg_id", "revision", "event_id", "event_type", "user_id", "event_time", "os", "amount", "currency", "props"]
-STATE_COLUMNS = ["msg_id", "revision", "received_at", "xml", "ok", "error"] + EVENT_COLUMNS[2:]
-
-
-def merge_events(
-    spark: SparkSession, target: str, incoming: DataFrame, version: int | None = None, unique_keys: bool = False
-) -> DataFrame:
-    """Upsert checked candidates into the target table by ``msg_id``.
-
-    The target keeps, per message, the winning candidate's ordering key
-    (revision, received_at, text) with either its event columns or a
-    quarantine flag, so a lower revision arriving later never replaces a
-    higher one and a malformed newest revision hides older good ones.
-    Each merge writes version ``version`` of the target from the newest
-    version below it, so merging the same input again reproduces the same
-    rows. Quarantined messages go to ``<target>/quarantine`` beside it.
-    ``unique_keys`` says ``incoming`` already holds one row per message, so
-    the first version needs no grouping. Returns the full state as written.
-    """
-    if version is None:
-        version = V.next_version(spark, target)
-    inc = incoming.select(*STATE_COLUMNS)
-    current = V.read_latest(spark, target, before=version)
-    order = F.struct("revision", "received_at", "xml")
-    if current is None and unique_keys:
-        best = inc
-    else:
-        merged = inc if current is None else current.select(*STATE_COLUMNS).unionByName(inc)
-        best = merged.groupBy("msg_id").agg(
-            F.max_by(F.struct(*STATE_COLUMNS[1:]), order).alias("s")
-        ).select("msg_id", "s.*")
-    state = V.write_version(best, target, version)
-    V.write_version(state.filter(~F.col("ok")).select("msg_id", "revision", "error"), f"{target}/quarantine", version)
-    return state
+
+
+def events_table(target: str) -> UpsertTable:
+    """Per message the winning candidate, with its event columns or the error
+    that quarantines it. A lower revision that arrives later never replaces a
+    higher one, and a malformed newest revision hides older good ones."""
+    return UpsertTable(target, ("msg_id",), ("revision", "received_at", "xml"))
 
 
 def published(state: DataFrame) -> DataFrame:
     return state.filter("ok").select(*EVENT_COLUMNS)
 
 
-def ingest_events(
-    spark: SparkSession, msgs: DataFrame, specs: DataFrame, target: str, version: int | None = None
-) -> DataFrame:
+def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """Messages whose newest revision can't be read, with the error."""
+    return events_table(target).read(spark).filter("NOT ok").select("msg_id", "revision", "error")
+
+
+def ingest_events(spark: SparkSession, msgs: DataFrame, specs: DataFrame, target: str) -> DataFrame:
     """Merge the latest revision of every message in ``msgs`` into the
     target and return the target's published events."""
-    spec = read_spec(specs, EVENT_SPEC)
-    rows = event_rows(latest_candidates(msgs), spec)
-    return published(merge_events(spark, target, rows, version, unique_keys=True))
+    table = events_table(target)
+    table.upsert(event_rows(latest_candidates(msgs), read_spec(specs, EVENT_SPEC)))
+    return published(table.read(spark))
 
 
 def ingest_message_events(spark: SparkSession, folder: str) -> DataFrame:

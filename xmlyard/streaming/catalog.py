@@ -2,9 +2,9 @@
 
 Each micro-batch of file rows is reduced to one catalog row per path
 (packaging by leading bytes, length, CRC-32 of the raw bytes, time) and
-merged into the versioned catalog: for every path the row with the latest
-modification time wins. Only the catalog columns cross the shuffle, never
-the file bytes.
+merged into the catalog: for every path the row with the latest modification
+time wins. A batch writes only its own rows, and only the catalog columns
+cross the shuffle, never the file bytes.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sinks import versions as V
+from ..sinks.upserts import UpsertTable
 from ..sources.archives import kind_of
 from . import file_stream, run_available
 
@@ -30,16 +30,15 @@ def catalog_rows(files: DataFrame) -> DataFrame:
     )
 
 
-def merge_catalog(spark: SparkSession, catalog_dir: str, rows: DataFrame) -> DataFrame:
-    """Write the next catalog version: the newest one with ``rows`` merged in
-    by path, latest modification time first."""
-    version = V.next_version(spark, catalog_dir)
-    previous = V.read_latest(spark, catalog_dir)
-    merged = rows if previous is None else previous.select(*CATALOG_COLUMNS).unionByName(rows)
-    best = merged.groupBy("path").agg(
-        F.max_by(F.struct(*CATALOG_COLUMNS[1:]), F.struct("modification_time", "crc32", "length")).alias("r")
-    )
-    return V.write_version(best.select("path", "r.*"), catalog_dir, version)
+def catalog_table(catalog_dir: str) -> UpsertTable:
+    return UpsertTable(catalog_dir, ("path",), ("modification_time", "crc32", "length"))
+
+
+def merge_catalog(catalog_dir: str, rows: DataFrame) -> None:
+    """Merge catalog rows, of which several may have the same path."""
+    table = catalog_table(catalog_dir)
+    latest = F.max_by(F.struct(*CATALOG_COLUMNS[1:]), F.struct(*table.order)).alias("latest")
+    table.upsert(rows.groupBy("path").agg(latest).select("path", "latest.*"))
 
 
 def incremental_file_catalog(
@@ -54,14 +53,15 @@ def incremental_file_catalog(
     run into the catalog at ``catalog_dir``, then stop."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_catalog(batch.sparkSession, catalog_dir, catalog_rows(batch))
+        merge_catalog(catalog_dir, catalog_rows(batch))
 
     stream = file_stream(spark, source_dir, files_schema, files_per_trigger)
     run_available(stream, handle, checkpoint_dir)
+    catalog_table(catalog_dir).compact(spark)
 
 
 def read_catalog(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    table = V.read_latest(spark, catalog_dir)
+    table = catalog_table(catalog_dir).read(spark)
     if table is None:
-        raise ValueError(f"no committed version under {catalog_dir}")
+        raise ValueError(f"no catalog under {catalog_dir}")
     return table.select(*CATALOG_COLUMNS)
