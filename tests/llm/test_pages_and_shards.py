@@ -61,6 +61,15 @@ def test_copies_keep_their_text(spark):
     assert {r["text"] for r in got} == {prose(7, 90), prose(8, 90)}
 
 
+def test_short_pages_and_copies_lose_the_site_menu(spark):
+    menu = "Home | Products | About us | Contact"
+    bodies = [prose(i, 60) for i in range(60)] + [f"Page {i}" for i in range(5)] + [prose(99, 60)] * 40
+    rows = [(i, f"{menu}\n{body}", "s") for i, body in enumerate(bodies)]
+    got = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == dict(enumerate(bodies))
+    assert {r["cut_lines"] for r in got} == {1}
+
+
 def test_boilerplate_over_odd_rows(odd_docs, no_docs):
     got = boilerplate.drop_boilerplate(odd_docs)
     assert sorted(got.columns) == sorted(odd_docs.columns)

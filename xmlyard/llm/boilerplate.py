@@ -1,7 +1,9 @@
 """Site boilerplate: lines that too many pages of the same site carry.
 
 For every site the pages that contain a line are divided by all its pages.
-Lines above a ratio are furniture (menus, notices, slogans) and are cut.
+Lines above a ratio are furniture (menus, notices, slogans) and are cut. Copies
+of a page repeat its own text too, so of these only such lines are cut as are
+also above the ratio among the site's other pages.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ from .texts import if_small
 RATIO = 0.01
 #: On small sites a line must be on this many pages to count as repeated.
 LEAST_PAGES = 3
-#: A page that would lose more than this share of its characters is a copy of
-#: other pages, not a page with furniture, and is left whole.
+#: A page that would lose more than this share of its characters may be a copy
+#: of other pages. It loses only lines that are repeated on other pages as well.
 MOST_LOST = 0.5
 
 
@@ -34,22 +36,54 @@ def has_word(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
-def site_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = RATIO) -> DataFrame:
-    """``site, keys``: the hashed boilerplate lines of each site that has any.
+def site_of(docs: DataFrame, site: str) -> Column:
+    """Rows with a NULL site form a site of their own."""
+    return F.coalesce(docs[site].cast("string"), F.lit(""))
+
+
+def page_keys(text: str | Column) -> Column:
+    return F.array_distinct(F.transform(F.filter(lines(text), has_word), line_key))
+
+
+def repeated_lines(pages: DataFrame, ratio: float) -> DataFrame:
+    """``site, keys``: the lines on too many of a site's pages, for each site
+    that has any. ``pages`` has the ``site`` and the ``keys`` of every page.
 
     Counting is by (site, line), so a large site is spread over tasks, and
     partial counts are combined before the shuffle. A site has at most
-    (lines per page) / ``ratio`` such lines, however many pages it has. Rows
-    with a NULL site form a site of their own.
+    (lines per page) / ``ratio`` such lines, however many pages it has.
     """
-    of = F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site")
-    keys = F.array_distinct(F.transform(F.filter(lines(text), has_word), line_key))
-    pages = docs.select(of, F.explode(keys).alias("key")).groupBy("site", "key").agg(F.count("*").alias("pages"))
-    totals = docs.groupBy(of).agg(F.count("*").alias("all_pages"))
-    often = pages.filter(F.col("pages") >= LEAST_PAGES).join(totals, "site").filter(F.col("pages") > ratio * F.col("all_pages"))
+    counts = pages.select("site", F.explode("keys").alias("key")).groupBy("site", "key").agg(F.count("*").alias("pages"))
+    totals = pages.groupBy("site").agg(F.count("*").alias("all_pages"))
+    often = counts.filter(F.col("pages") >= LEAST_PAGES).join(totals, "site").filter(F.col("pages") > ratio * F.col("all_pages"))
     return often.groupBy("site").agg(F.sort_array(F.collect_list("key")).alias("keys"))
 
 
+def without(text: str, keys: str) -> Column:
+    """The lines of a text that are not among ``keys``; blank lines stay."""
+    return F.filter(lines(text), lambda line: ~has_word(line) | ~F.array_contains(F.col(keys), line_key(line)))
+
+
+def may_be_copy(text: str, rest: Column) -> Column:
+    return F.coalesce(F.length(F.array_join(rest, "\n")) < (1 - MOST_LOST) * F.length(text), F.lit(False))
+
+
+def site_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = RATIO) -> DataFrame:
+    """``site, keys, furniture``: the hashed lines on too many pages of each
+    site that has any, and those of them that are also on too many of the
+    pages that would keep enough of their text without ``keys``."""
+    found = materialize(repeated_lines(docs.select(site_of(docs, site).alias("site"), page_keys(text).alias("keys")), ratio))
+    pages = docs.select(site_of(docs, site).alias("site"), F.col(text).alias("text")).join(if_small(found, list_bytes("keys")), "site")
+    others = pages.filter(~may_be_copy("text", without("text", "keys")))
+    held = materialize(others.select("site", F.array_intersect(page_keys("text"), "keys").alias("keys")))
+    furniture = repeated_lines(held, ratio).withColumnRenamed("keys", "furniture")
+    return found.join(furniture, "site", "left").withColumn("furniture", F.coalesce("furniture", F.array().cast("array<bigint>")))
+
+
+def list_bytes(*lists: str) -> Column:
+    return sum((F.size(c) * 8 for c in lists), F.octet_length("site") + 32)
+
+
 def drop_boilerplate(
     docs: DataFrame, site: str = "source", text: str = "text", ratio: float = RATIO, into: str = "cut_lines"
 ) -> DataFrame:
@@ -60,17 +94,16 @@ def drop_boilerplate(
     boilerplate is written once; if it is small each task gets it whole and no
     text is shuffled, else the two are joined by site.
     """
-    found = materialize(site_boilerplate(docs, site, text, ratio)).withColumnRenamed("site", "__site")
-    small = if_small(found, F.size("keys") * 8 + F.octet_length("__site") + 32).withColumnRenamed("keys", "__keys")
+    found = materialize(site_boilerplate(docs, site, text, ratio))
+    small = if_small(found, list_bytes("keys", "furniture")).toDF("__site", "__keys", "__furniture")
     kept = docs.drop(into)
-    joined = kept.join(small, F.coalesce(kept[site].cast("string"), F.lit("")) == F.col("__site"), "left")
-    stays = lambda line: ~has_word(line) | ~F.array_contains(F.col("__keys"), line_key(line))
-    rest = joined.withColumn("__rest", F.when(F.col("__keys").isNotNull(), F.filter(lines(text), stays)))
-    whole = F.col("__rest").isNull() | (F.length(F.array_join("__rest", "\n")) < (1 - MOST_LOST) * F.length(text))
-    cut = F.when(whole | F.col(text).isNull(), F.lit(0)).otherwise(F.size(lines(text)) - F.size("__rest"))
+    joined = kept.join(small, site_of(kept, site) == F.col("__site"), "left")
+    rest = joined.withColumn("__rest", F.when(F.col("__keys").isNotNull(), without(text, "__keys")))
+    rest = rest.withColumn("__rest", F.when(may_be_copy(text, F.col("__rest")), without(text, "__furniture")).otherwise(F.col("__rest")))
+    cut = F.when(F.col("__rest").isNull() | F.col(text).isNull(), F.lit(0)).otherwise(F.size(lines(text)) - F.size("__rest"))
     return rest.withColumn(into, cut).withColumn(
         text, F.when(F.col(into) > 0, F.array_join("__rest", "\n")).otherwise(F.col(text))
-    ).drop("__rest", "__keys", "__site")
+    ).drop("__rest", "__keys", "__furniture", "__site")
 
 
 def clean_documents(spark: SparkSession, folder: str) -> DataFrame:
