@@ -36,6 +36,17 @@ def test_models_judge_urls_without_a_rule(spark):
     assert [verdicts[u] for u in unknown] == ["allow", "block"]
 
 
+def test_models_tell_words_apart_that_share_all_runs_of_three(spark):
+    rules = {"aa.org/": "allow", "bb.org/": "block"}
+    good, bad = ("xabcy", "zabcw"), ("xabcw", "zabcy")
+    path = lambda words, i: "".join(f"/{words[(i + k) % 2]}/-" for k in range(2))
+    urls = [f"http://{host}.org{path(words, i)}" for host, words in (("aa", good), ("bb", bad)) for i in range(40)]
+    unknown = [f"http://cc.org{path(words, i)}" for words in (good, bad) for i in range(2)]
+    df = spark.createDataFrame([(u,) for u in urls + unknown], "url string")
+    verdicts = {r["url"]: r["verdict"] for r in url_filter.judge_urls(df, rules=rules).collect()}
+    assert [verdicts[u] for u in unknown] == ["allow", "allow", "block", "block"]
+
+
 def test_urls_without_evidence_are_allowed(spark):
     df = spark.createDataFrame([("http://x.org/",), (None,)], "url string")
     assert {r["verdict"] for r in url_filter.judge_urls(df).collect()} == {"allow"}

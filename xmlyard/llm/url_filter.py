@@ -1,16 +1,18 @@
 """URL filter: rules for sites, and character language models for the rest.
 
-Two variable-order Markov models are counted, one over the URLs that the rules
-allow and one over those they block. A URL without a rule is judged by the
-difference of its two log-likelihoods, divided by its length.
+The URLs that the rules allow and those they block are counted by every run of
+up to eight symbols. Each symbol of a URL is judged by how much likelier it is
+in allowed URLs after the symbols before it, with estimates that lean on shorter
+contexts where a longer one is rare. A URL without a rule is judged by the mean.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import read_table
+from ..session import materialize, read_table
+from .texts import if_small
 
 #: Site and path beginnings, and what they decide.
 RULES = {
@@ -21,10 +23,12 @@ RULES = {
     "net/fr/": "block",
 }
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: The models see 32 symbols, ASCII 96 to 127: letters, any digit, any of
-#: ``.``, ``/``, ``-_``, ``?=&#%+``, and ``\x60`` for all other characters.
-SYMBOLS = 32
-DIGIT, DOT, SLASH, DASH, QUERY = "{", "|", "}", "~", "\x7f"
+#: Symbols in the longest gram: one that is judged and the context before it.
+LONGEST = 8
+#: Grams seen less often than this say nothing about other URLs.
+LEAST_SEEN = 2
+#: A symbol's likelihood before any was seen.
+EVEN = 1 / 256
 #: Evidence that a longer context needs to count as much as the shorter one.
 PRIOR = 5.0
 
@@ -47,52 +51,52 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def symbols(url: Column) -> Column:
-    """The URL without its scheme as an array of symbol numbers 0 to 31."""
-    text = F.lower(F.regexp_replace(F.coalesce(url, F.lit("")), r"(?s)^.*?://", ""))
-    text = F.regexp_replace(F.regexp_replace(text, r"[^a-z0-9./_?=&#%+-]", "`"), "[0-9]+", DIGIT)
-    text = F.translate(text, "./-_?=&#%+", DOT + SLASH + DASH * 2 + QUERY * 6)
-    return F.transform(F.filter(F.split(text, ""), lambda c: c != ""), lambda c: F.ascii(c) - 96)
+def symbols(url: str) -> Column:
+    """The URL from its two slashes on, in small letters, as an array."""
+    text = F.lower(F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"(?s)^.*?:(?=//)", ""))
+    return F.filter(F.split(text, ""), lambda c: c != "")
 
 
-def grams(codes: Column) -> Column:
-    """For each symbol its number after those of the two before it, as one
-    number below 32768. A URL starts as if after two slashes."""
-    before = (ord(SLASH) - 96) * (SYMBOLS + 1)
-    start = F.struct(F.lit(before).alias("context"), F.array().cast("array<int>").alias("out"))
-
-    def step(state, code):
-        gram = state["context"] * SYMBOLS + code
-        return F.struct((gram % SYMBOLS**2).cast("int").alias("context"), F.concat(state["out"], F.array(gram.cast("int"))).alias("out"))
-
-    return F.aggregate(codes, start, step, lambda state: state["out"])
+def grams(codes: Column, shortest: int) -> Column:
+    """For each symbol the runs of ``shortest`` to ``LONGEST`` symbols that end in it."""
+    ending = lambda i: F.transform(
+        F.sequence(F.lit(shortest), F.least(i, F.lit(LONGEST))), lambda n: F.array_join(F.slice(codes, i - n + 1, n), "")
+    )
+    places = F.when(F.size(codes) > 0, F.sequence(F.lit(1), F.size(codes))).otherwise(F.array().cast("array<int>"))
+    return F.flatten(F.transform(places, ending))
 
 
-def log_ratios(labelled: DataFrame) -> DataFrame:
-    """One row with ``ratios``: for each of the 32768 grams how much likelier
-    (natural logarithm) its last symbol is in accepted URLs than in rejected.
+def gram_weights(labelled: DataFrame) -> DataFrame:
+    """``key, weight``: what each gram (by its hash) adds to the logarithm of
+    how much likelier its last symbol is in accepted URLs than in rejected.
 
-    Estimates of each order are smoothed by those of the next lower one.
+    ``labelled`` has ``symbols``, ``accepted`` and ``copies``. A gram's weight
+    is the difference to what the gram without its first symbol says, so the
+    weights of all grams that end in a symbol sum up to the estimate for it.
+    A gram that isn't in the table leaves it at that of the shorter ones. The
+    table grows with the URLs.
     """
-    sums = {"a": F.sum(F.col("accepted").cast("int")), "r": F.sum((~F.col("accepted")).cast("int"))}
-    seen = labelled.select("accepted", F.explode("grams").alias("gram")).groupBy("gram").agg(*(v.alias(k) for k, v in sums.items()))
-    table = labelled.sparkSession.range(SYMBOLS**3).select(F.col("id").cast("int").alias("gram")).join(seen, "gram", "left").fillna(0)
-    pair, last = F.col("gram") % SYMBOLS**2, F.col("gram") % SYMBOLS
-    total = lambda c, *by: F.sum(c).over(Window.partitionBy(*by))
-    logs = {}
-    for c in ("a", "r"):
-        one = (total(c, last) + 1) / (total(c, F.lit(0)) + SYMBOLS)
-        two = (total(c, pair) + PRIOR * one) / (total(c, F.floor(pair / SYMBOLS)) + PRIOR)
-        three = (F.col(c) + PRIOR * two) / (total(c, F.floor(F.col("gram") / SYMBOLS)) + PRIOR)
-        logs[c] = F.log(three)
-    ratios = table.select("gram", (logs["a"] - logs["r"]).alias("ratio"))
-    return ratios.agg(F.transform(F.array_sort(F.collect_list(F.struct("gram", "ratio"))), lambda x: x["ratio"]).alias("ratios"))
-
-
-def mean_ratio(codes: Column, ratios: Column) -> Column:
-    """Log-likelihood difference of a URL for each of its symbols; 0 if it has none."""
-    total = F.aggregate(codes, F.lit(0.0), lambda sum_, gram: sum_ + F.element_at(ratios, gram + 1))
-    return total / F.greatest(F.size(codes), F.lit(1))
+    side = lambda yes: F.sum(F.when(F.col("accepted") == F.lit(yes), F.col("copies")).otherwise(0))
+    seen = labelled.select("accepted", "copies", F.explode(grams(F.col("symbols"), 0)).alias("gram"))
+    counts = materialize(seen.groupBy("gram").agg(side(True).alias("a"), side(False).alias("r")).filter(F.col("a") + F.col("r") >= LEAST_SEEN))
+    before = counts.toDF("context", "all_a", "all_r")
+    after = counts.filter("gram != ''").withColumn("context", F.expr("left(gram, length(gram) - 1)")).join(before, "context")
+    after = materialize(after.select("gram", F.struct(F.length("gram").alias("size"), "a", "r", "all_a", "all_r").alias("seen")))
+    lengths = F.sequence(F.lit(1), F.length("gram"))
+    ends = after.select("gram", F.explode(F.transform(lengths, lambda n: F.right("gram", n))).alias("end"))
+    orders = ends.join(if_small(after.toDF("end", "seen"), 96), "end").groupBy("gram").agg(F.array_sort(F.collect_list("seen")).alias("orders"))
+    state = lambda *values: F.struct(*(v.alias(k) for k, v in zip(("a", "r", "last_a", "last_r"), values)))
+    step = lambda now, x: state(*((x[c] + PRIOR * now[c]) / (x[f"all_{c}"] + PRIOR) for c in "ar"), now["a"], now["r"])
+    gain = lambda now: F.log(now["a"] / now["r"]) - F.log(now["last_a"] / now["last_r"])
+    return orders.select(F.xxhash64("gram").alias("key"), F.aggregate("orders", state(*[F.lit(EVEN)] * 4), step, gain).alias("weight"))
+
+
+def likelihoods(urls: DataFrame, weights: DataFrame) -> DataFrame:
+    """``url, likelihood``: the mean of the estimates for a URL's symbols.
+    ``urls`` has each ``url`` once with its ``symbols``; those without a known gram are left out."""
+    keys = F.transform(grams(F.col("symbols"), 1), lambda gram: F.xxhash64(gram))
+    found = urls.select("url", F.size("symbols").alias("n"), F.explode(keys).alias("key")).join(if_small(weights), "key")
+    return found.groupBy("url").agg((F.sum("weight") / F.first("n")).alias("likelihood"))
 
 
 def judge_urls(urls: DataFrame, url: str = "url", rules: dict[str, str] | None = None) -> DataFrame:
@@ -105,8 +109,8 @@ def judge_urls(urls: DataFrame, url: str = "url", rules: dict[str, str] | None =
     the rest is allowed. NULL URLs have an empty host and path and a
     likelihood of 0.
 
-    The models are counts of 32768 grams whatever the input, so they reach
-    the tasks as a constant; scoring is one pass without a shuffle.
+    Each distinct URL is scored once, by joining its grams with the table of
+    weights. That table goes to every task while it is small.
     """
     rules = RULES if rules is None else rules
     host, path = host_and_path(url)
@@ -115,19 +119,20 @@ def judge_urls(urls: DataFrame, url: str = "url", rules: dict[str, str] | None =
     ruled = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         ruled = F.when(F.col("rule") == rule, verdict).otherwise(ruled)
-    coded = judged.withColumn("__ruled", ruled).withColumn("__grams", grams(symbols(F.col(url))))
-    labelled = coded.filter("__ruled IS NOT NULL").select((F.col("__ruled") == "allow").alias("accepted"), F.col("__grams").alias("grams"))
-    ratios = log_ratios(labelled).scalar()
-    likelihood = mean_ratio(F.col("__grams"), F.col("__ratios"))
-    side = lambda f, yes: f(F.when(F.col("accepted") == F.lit(yes), F.col("x")))
-    spread = lambda yes: side(F.stddev_pop, yes) + 1e-9
-    known = labelled.withColumnRenamed("grams", "__grams").withColumn("__ratios", ratios)
-    cut = known.select("accepted", likelihood.alias("x")).agg(
-        ((side(F.avg, True) * spread(False) + side(F.avg, False) * spread(True)) / (spread(True) + spread(False))).alias("cut")
+    judged = judged.withColumn("__ruled", ruled)
+    known = judged.filter(F.col(url).isNotNull()).groupBy(F.col(url).alias("url")).agg(F.first("__ruled").alias("ruled"), F.count("*").alias("copies"))
+    distinct = materialize(known).withColumn("symbols", symbols("url"))
+    labelled = distinct.filter("ruled IS NOT NULL").withColumn("accepted", F.col("ruled") == "allow")
+    scores = materialize(likelihoods(distinct, materialize(gram_weights(labelled)))).toDF("__url", "likelihood")
+    small = if_small(scores, F.octet_length("__url") + 32)
+    scored = judged.join(small, F.col(url) == F.col("__url"), "left").withColumn("likelihood", F.coalesce("likelihood", F.lit(0.0)))
+    side = lambda f, verdict: f(F.when(F.col("__ruled") == verdict, F.col("likelihood")))
+    spread = lambda verdict: side(F.stddev_pop, verdict) + 1e-9
+    cut = scored.agg(
+        ((side(F.avg, "allow") * spread("block") + side(F.avg, "block") * spread("allow")) / (spread("allow") + spread("block"))).alias("cut")
     )
-    scored = coded.withColumn("__ratios", ratios).withColumn("likelihood", likelihood)
     passes = F.coalesce(F.col("likelihood") >= cut.scalar(), F.lit(True))
-    return scored.withColumn("verdict", F.coalesce("__ruled", F.when(passes, "allow").otherwise("block"))).drop("__ruled", "__grams", "__ratios")
+    return scored.withColumn("verdict", F.coalesce("__ruled", F.when(passes, "allow").otherwise("block"))).drop("__ruled", "__url")
 
 
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
