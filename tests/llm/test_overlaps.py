@@ -49,6 +49,15 @@ def test_groups_equal_brute_force(spark, corpus):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
+@pytest.mark.parametrize("percent", [70, 80, 85, 95])
+def test_sets_at_the_threshold_share_a_band(percent):
+    shared = (percent / 100) ** near_duplicates.BAND_SIZE
+    texts = [prose(1, 50).encode(), None]
+    n_bands = {len(row) for row in near_duplicates.describe(texts, near_duplicates.bands_for(percent))[2]}
+    assert n_bands == {near_duplicates.bands_for(percent)}
+    assert (1 - shared) ** min(n_bands) <= 1e-5
+
+
 def test_large_groups_are_compared_in_blocks(spark, corpus, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
     got = near_duplicates.near_duplicates(spark.createDataFrame(corpus, "doc_id long, text string")).collect()

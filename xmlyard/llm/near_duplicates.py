@@ -14,8 +14,10 @@ link or less for each member, never its pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,9 @@ from .components import connected_components
 from .texts import HASHES, if_small, mix, with_text_columns
 
 SHINGLE = 5
-#: MinHash bands and the values in each: of two sets with a similarity of
-#: 0.85 one pair in 100,000 shares no band.
-BANDS, BAND_SIZE = 20, 5
+#: MinHash values in a band, and the chance that two sets which are just
+#: similar enough share no band.
+BAND_SIZE, MISSED = 5, 1e-5
 #: Samples that are folded into a sketch, one for each part of the hash range,
 #: and the bits of the sketch.
 SAMPLES, SKETCH_BITS = 512, 1024
@@ -40,7 +42,11 @@ MARGIN = 0.1
 #: Sets in a block. Larger groups are compared block by block.
 BLOCK = 2_000
 
-FACTORS = mix(np.arange(1, BANDS * BAND_SIZE + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+
+def bands_for(percent: int) -> int:
+    """Bands needed so that sets with ``percent`` in common are ``MISSED`` at most."""
+    shared = (percent / 100) ** BAND_SIZE
+    return math.ceil(math.log(MISSED) / math.log1p(-shared)) if shared < 1 else 1
 
 
 def shingles(text: bytes | None) -> np.ndarray:
@@ -77,26 +83,27 @@ def alike(a: np.ndarray, b: np.ndarray, n: np.ndarray) -> np.ndarray:
     return 1 + SKETCH_BITS / 2 * np.log1p(-2 * differ / SKETCH_BITS) / np.maximum(n, 1)
 
 
-def bands(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of ``BANDS`` hashed bands of MinHash values for each set."""
+def bands(sets: list[np.ndarray], count: int) -> np.ndarray:
+    """A row of ``count`` hashed bands of MinHash values for each set."""
+    factors = mix(np.arange(1, count * BAND_SIZE + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
     size = np.array([len(s) for s in sets])
     some = np.flatnonzero(size)
-    out = np.zeros((len(sets), BANDS), np.uint64)
+    out = np.zeros((len(sets), count), np.uint64)
     if len(some):
         flat = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
         starts = np.r_[0, np.cumsum(size[some])[:-1]]
-        for j, factor in enumerate(FACTORS):
+        for j, factor in enumerate(factors):
             lowest = np.minimum.reduceat(flat * factor, starts).astype(np.uint64)
             out[some, j // BAND_SIZE] = mix(out[some, j // BAND_SIZE] + lowest + np.uint64(j + 1))
     return out
 
 
-def describe(texts: list[bytes | None]) -> list:
+def describe(texts: list[bytes | None], n_bands: int) -> list:
     """Set size, a fingerprint of the set, bands, sketch and samples."""
     sets = [shingles(t) for t in texts]
     sketches, samples = sketch(sets)
     prints = [np.array([s.sum(), mix(s).sum()], np.uint64).tobytes() for s in sets]
-    return [[len(s) for s in sets], prints, bands(sets).view(np.int64).tolist(), [s.tobytes() for s in sketches], samples]
+    return [[len(s) for s in sets], prints, bands(sets, n_bands).view(np.int64).tolist(), [s.tobytes() for s in sketches], samples]
 
 
 DESCRIPTION = [
@@ -207,7 +214,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
     spark = docs.sparkSession
     ship_package(spark)
     source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
-    rows = materialize(with_text_columns(source, describe, DESCRIPTION, ["id", "text_key"], binary=True))
+    rows = materialize(with_text_columns(source, partial(describe, n_bands=bands_for(percent)), DESCRIPTION, ["id", "text_key"], binary=True))
     same = ["bands", "sketch", "samples"]  # equal sets have equal descriptions
     sets = materialize(rows.filter("n_shingles > 0 AND id IS NOT NULL").groupBy("set_print").agg(
         F.min("id").alias("id"), *(F.any_value(c).alias(c) for c in same)
