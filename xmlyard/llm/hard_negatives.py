@@ -115,7 +115,7 @@ class Best:
     """The first ``k`` rows with a score from ``low`` to ``high``: higher scores
     come first, then smaller ids."""
 
-    def __init__(self, k: int, low: float, high: float):
+    def __init__(self, k: int, low: int, high: int):
         self.k, self.low, self.high = k, low, high
         self.ids, self.scores = np.empty(0, np.int64), np.empty(0, np.int64)
 
@@ -218,11 +218,11 @@ def mine(
     chosen = usable(vectors.filter(anchor), key, label, vector).filter(F.size("vector") == dims)
     anchors = materialize(chosen.groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row")).select("id", "row.*"))
 
-    span = lambda i, score, low, high: F.struct(i.alias("positive_id"), score.alias("positive_score"), low.cast("double").alias("low"), high.cast("double").alias("high"))
-    all_scores = span(F.lit(0).cast("long"), F.lit(0).cast("long"), F.lit(float("-inf")), F.lit(float("inf")))
+    span = lambda i, score, low, high: F.struct(i.alias("positive_id"), score.alias("positive_score"), low.cast("long").alias("low"), high.cast("long").alias("high"))
+    all_scores = span(F.lit(0).cast("long"), F.lit(0).cast("long"), F.lit(-(2**63)), F.lit(2**63 - 1))
     near = search(pages, anchors.withColumn("ranges", F.array(all_scores)), dims, scale, positives, True)
-    score = F.col("score")
-    ranges = near.select("anchor_id", "rank", span(F.col("id"), score, F.ceil(score * least_percent / 100), F.floor(score * most_percent / 100)).alias("range"))
+    score, share = F.col("score"), lambda percent: F.col("score").cast("decimal(20,0)") * percent / 100
+    ranges = near.select("anchor_id", "rank", span(F.col("id"), score, F.ceil(share(least_percent)), F.floor(share(most_percent))).alias("range"))
     ranges = materialize(ranges.filter("range.low <= range.high").groupBy("anchor_id").agg(F.collect_list("range").alias("ranges")))
     asking = anchors.join(ranges, F.col("id") == F.col("anchor_id")).drop("anchor_id")
     found = search(pages, asking, dims, scale, negatives, False)
