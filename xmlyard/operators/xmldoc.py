@@ -24,12 +24,13 @@ XML_SPACE = " \t\r\n"
 
 # The five entities every XML parser knows, and character references.
 PREDEFINED_ENTITY = r"(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);"
-_AMP_OR_SKIP = re.compile(
-    r"(<!\[CDATA\[.*?\]\]>|<!--.*?-->)|&(?!" + PREDEFINED_ENTITY + ")", re.S
-)
+_BARE_AMP = re.compile("&(?!" + PREDEFINED_ENTITY + ")")
+# Sections whose text is taken as it is, and how they end.
+_VERBATIM = {"<![CDATA[": "]]>", "<!--": "-->"}
+_VERBATIM_START = re.compile(r"<!\[CDATA\[|<!--")
 # A doctype: its name, then an external id and declarations in brackets, in
 # which quoted text, comments and instructions may hold any of ``]`` and ``>``.
-_DOCTYPE = r"""<!DOCTYPE\s+[^\s\[>"']+((?:[^\[>"']|"[^"]*"|'[^']*')*+(?:\[(?:<!--.*?-->|<\?.*?\?>|"[^"]*"|'[^']*'|[^\]"'])*+\]\s*+)?+)>"""
+_DOCTYPE = r"""<!DOCTYPE\s+[^\s\[>"']+((?:[^\[>"']|"[^"]*"|'[^']*')*+(?:\[(?:<!--.*?-->|<\?.*?\?>|"[^"]*"|'[^']*'|(?!<!--|<\?)[^\]"'])*+\]\s*+)?+)>"""
 _BEFORE_DOCTYPE = re.compile(r"\A(?:﻿)?(?:\s+|<\?.*?\?>|<!--.*?-->)*+", re.S)
 _DOCTYPE_HERE = re.compile(_DOCTYPE, re.S)
 _PROLOG = re.compile(r"\A(?:﻿)?(?:\s+|<\?.*?\?>|<!--.*?-->|" + _DOCTYPE + ")*", re.S)
@@ -177,8 +178,23 @@ def has_one_root(text: str) -> bool:
 
 def fix_ampersands(text: str) -> str:
     """Escape every ``&`` that does not start a predefined entity or a
-    character reference, leaving CDATA sections and comments untouched."""
-    return _AMP_OR_SKIP.sub(lambda m: m.group(1) or "&amp;", text)
+    character reference, leaving CDATA sections and comments untouched.
+
+    A section without an end is ordinary text. Its end is looked for only
+    once, so the time is in proportion to the text."""
+    if "&" not in text:
+        return text
+    out, done, at, endless = [], 0, 0, set()
+    while start := _VERBATIM_START.search(text, at):
+        at, kind = start.end(), start[0]
+        end = -1 if kind in endless else text.find(_VERBATIM[kind], at)
+        if end < 0:
+            endless.add(kind)
+            continue
+        at = end + len(_VERBATIM[kind])
+        out += [_BARE_AMP.sub("&amp;", text[done : start.start()]), text[start.start() : at]]
+        done = at
+    return "".join(out) + _BARE_AMP.sub("&amp;", text[done:])
 
 
 def wrap_roots(text: str, wrap_root: str) -> str:
@@ -357,9 +373,13 @@ class _El:
         self.texts = []
 
 
-def parse_tree(text: str) -> list[_El]:
+def parse_tree(text: str, keep_open: int | None = None) -> list[_El]:
     """Top-level elements of a well-formed text as a light element tree.
 
+    With ``keep_open`` a text with an error gives what stands before it. Of the
+    elements that are still open there, only those on the first ``keep_open``
+    levels are kept.
+
     ``texts`` holds the element's own character data runs (blank ones
     included) and CDATA sections in document order, so joining them gives
     the element's text exactly."""
@@ -408,7 +428,13 @@ def parse_tree(text: str) -> list[_El]:
     p.EndCdataSectionHandler = cdata_end
     p.CommentHandler = lambda data: flush()
     p.ProcessingInstructionHandler = lambda t, d: flush()
-    _run(p, text)
+    try:
+        _run(p, text)
+    except XmlReject:
+        if keep_open is None:
+            raise
+        if len(stack) > keep_open:
+            (stack[keep_open - 1].children if keep_open else tops).pop()
     return tops
 
 

@@ -213,12 +213,13 @@ GUNZIP_SCHEMA = T.StructType(
 def read_gzip_payloads(files: DataFrame, content: str = "content", keep_partial: bool = False) -> DataFrame:
     """Gunzip every row whose ``content`` starts ``1F 8B``: all concatenated
     members as one payload, with a status for junk, checks and truncation.
-    With ``keep_partial`` a truncated file keeps the bytes read so far."""
+    With ``keep_partial`` a damaged file keeps the bytes up to the damage."""
     gz = files.filter(is_gzip(content)).select("path", F.col(content).alias("content"))
 
     def fn(row):
         payload, status, error = C.gunzip(row["content"], MAX_VALUE_BYTES, keep_partial=keep_partial)
-        yield (row["path"], payload, status, error)
+        # the file does begin like gzip, so a header that makes no sense is damage
+        yield (row["path"], payload, "corrupt" if status == "bad_header" else status, error)
 
     return map_rows(gz, fn, GUNZIP_SCHEMA, max_rows=512, spread_by=("path",))
 
@@ -292,7 +293,7 @@ def _entries(row):
         yield (
             row["path"],
             i,
-            info.filename,
+            info.orig_filename,
             info.filename.endswith("/"),
             info.compress_type,
             info.flag_bits,
@@ -336,7 +337,7 @@ def _entry_attributes(row):
         # zipfile splits both 16-bit version fields into their bytes
         version = info.create_system << 8 | info.create_version
         needed = info.reserved << 8 | info.extract_version
-        yield (row["path"], i, info.filename, version, needed, info.volume, info.internal_attr, info.external_attr, info.extra)
+        yield (row["path"], i, info.orig_filename, version, needed, info.volume, info.internal_attr, info.external_attr, info.extra)
 
 
 def zip_entry_attributes(files: DataFrame) -> DataFrame:

@@ -31,6 +31,9 @@ LZW_MAGIC = b"\x1f\x9d"  # Unix compress
 # Suffixes that name a gzip (or compress) layer; dropping one names the payload.
 GZIP_SUFFIXES = (".gz", "-gz", ".z", "-z", "_z", ".Z")
 
+# Statuses of payloads whose bytes are known up to a point.
+DAMAGED = ("truncated", "bad_checksum", "bad_length")
+
 CHUNK = 1 << 20  # most output at once
 SLICE = 1 << 16  # input at once
 
@@ -124,7 +127,7 @@ class Inflated:
     fixed size, so the time is in proportion to the input."""
 
     def __init__(self, data, start: int, decompressor=None):
-        self.data, self.end = memoryview(data), start
+        self.data, self.end = memoryview(data) if isinstance(data, bytes) else data, start
         self.decompressor = decompressor or zlib.decompressobj(-15)
 
     def __iter__(self):
@@ -157,8 +160,9 @@ def gunzip(
     start another member). A wrong trailer CRC gives ``bad_checksum``, a wrong
     length ``bad_length``; data that ends early gives ``truncated``; bad
     deflate data ``corrupt``; more than ``max_bytes`` of output
-    ``limit_exceeded``. With ``keep_partial`` a ``truncated`` result still
-    carries the bytes inflated before the data ended. With ``keep_output``
+    ``limit_exceeded``. With ``keep_partial`` a ``DAMAGED`` result still
+    carries the bytes up to the damage: to where the data ended, or to the end
+    of the member whose checksum or length is wrong. With ``keep_output``
     false nothing is kept (integrity checks only), so memory stays at one
     chunk whatever the inflated size, and the payload is None.
     """
@@ -194,7 +198,7 @@ def gunzip(
             if data[pos : pos + 2] != GZIP_MAGIC:
                 return payload, "trailing_garbage", f"{n - pos} bytes after the last member"
     except ContainerError as e:
-        if keep_partial and keep_output and e.status == "truncated":
+        if keep_partial and keep_output and e.status in DAMAGED:
             return bytes(out), e.status, str(e)
         return None, e.status, str(e)
     except zlib.error as e:
@@ -336,29 +340,49 @@ def read_member(
         return None, "corrupt", f"{type(e).__name__}: {e}"
 
 
+UNREADABLE = (ContainerError, zlib.error, lzma.LZMAError, OSError, struct.error, IndexError, ValueError)
+
+
 def member_checksum(data: bytes, info: zipfile.ZipInfo) -> tuple[int, int] | None:
     """CRC-32 and length of a member inflated straight from its local
     header, ignoring stored checks, one chunk at a time (nothing is kept);
     ``None`` when the bytes cannot be inflated."""
+    crc = size = 0
     try:
-        off = info.header_offset
-        if data[off : off + 4] != b"PK\x03\x04":
-            return None
-        name_len, extra_len = struct.unpack_from("<HH", data, off + 26)
-        start = off + 30 + name_len + extra_len
-        raw = memoryview(data)[start : start + info.compress_size]
-        if info.compress_type == zipfile.ZIP_STORED:
-            return zlib.crc32(raw), len(raw)
-        crc = size = 0
-        for chunk in _member_chunks(raw, info.compress_type):
+        for chunk in member_chunks(data, info):
             crc, size = zlib.crc32(chunk, crc), size + len(chunk)
         return crc, size
-    except (ContainerError, zlib.error, lzma.LZMAError, OSError, struct.error, IndexError, ValueError):
+    except UNREADABLE:
         return None
 
 
-def _member_chunks(raw: memoryview, method: int):
-    """A ZIP member's bytes from its compressed data."""
+def unchecked_member(data: bytes, info: zipfile.ZipInfo) -> bytes | None:
+    """A member's bytes whatever its stored checksum says; ``None`` when they
+    cannot be inflated."""
+    try:
+        return b"".join(member_chunks(data, info))
+    except UNREADABLE:
+        return None
+
+
+def member_chunks(data: bytes, info: zipfile.ZipInfo):
+    """A member's bytes from its local header on, chunk by chunk."""
+    off = info.header_offset
+    if data[off : off + 4] != ZIP_MAGICS[0]:
+        raise ContainerError("corrupt", "no local header")
+    name_len, extra_len = struct.unpack_from("<HH", data, off + 26)
+    start = off + 30 + name_len + extra_len
+    raw = memoryview(data)[start : start + info.compress_size]
+    yield from unpacked(raw, info.compress_type)
+
+
+def unpacked(raw, method: int):
+    """A ZIP member's bytes from its stored data, which may be anything that
+    gives bytes when sliced."""
+    if method == zipfile.ZIP_STORED:
+        for at in range(0, len(raw), CHUNK):
+            yield raw[at : at + CHUNK]
+        return
     if method == zipfile.ZIP_DEFLATED:
         yield from Inflated(raw, 0)
         return
@@ -411,6 +435,7 @@ def unpack_nested(
     max_bytes: int | None = None,
     password: bytes | None = None,
     member_filter=None,
+    keep_partial: bool = False,
 ):
     """Unpack gzip and ZIP layers depth first until each payload is neither.
 
@@ -420,16 +445,14 @@ def unpack_nested(
     ``max_bytes`` (if given) gives ``limit_exceeded``; an empty archive yields nothing.
     ``member_filter(name) -> bool`` limits which first-level ZIP members are
     opened at all; ``password`` opens encrypted members of the outermost
-    archive.
+    archive. With ``keep_partial`` a ``DAMAGED`` payload comes with the bytes
+    that are known, which aren't opened if they are an archive.
     """
     # Depth first, one member at a time: a task holds at most one inflated
     # payload per open layer, never a whole archive's members at once.
 
     def visit(mpath, midx, payload, name, status, error):
         depth = len(mpath)
-        if payload is None:
-            yield mpath, midx, depth, None, status, error
-            return
         kind = sniff(payload)
         if kind == "plain":
             yield mpath, midx, depth, payload, status, error
@@ -441,11 +464,11 @@ def unpack_nested(
             yield mpath, midx, depth, None, "limit_exceeded", f"nesting deeper than {max_depth} layers"
             return
         if kind == "gzip":
-            inner, gz_status, gz_error = gunzip(payload, max_bytes)
+            inner, gz_status, gz_error = gunzip(payload, max_bytes, keep_partial)
             child_path = mpath + [gzip_layer_name(name)]
             child_idx = midx + [0]
-            if inner is None:
-                yield from visit(child_path, child_idx, None, None, gz_status, gz_error)
+            if inner is None or gz_status in DAMAGED:
+                yield child_path, child_idx, depth + 1, inner, gz_status, gz_error
             elif gz_status == "trailing_garbage":
                 yield from visit(child_path, child_idx, inner, child_path[-1], gz_status, gz_error)
             else:
@@ -466,7 +489,8 @@ def unpack_nested(
             content, m_status, m_error = read_member(zf, info, pwd, max_bytes)
             cpath, cidx = mpath + [info.filename], midx + [i]
             if content is None:
-                yield from visit(cpath, cidx, None, None, m_status, m_error)
+                known = unchecked_member(payload, info) if keep_partial and m_status in DAMAGED else None
+                yield cpath, cidx, depth + 1, known, m_status, m_error
             else:
                 yield from visit(cpath, cidx, content, info.filename, status, error)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,15 +112,16 @@ def declared_encoding(data: bytes) -> str:
     return m.group(1).decode("ascii") if m else "utf-8"
 
 
-def decode_payload(data: bytes | None) -> tuple[str | None, str, str | None]:
+def decode_payload(data: bytes | None, cut: bool = False) -> tuple[str | None, str, str | None]:
     """Bytes to text by the XML declaration's encoding (default UTF-8),
-    dropping one leading byte-order mark. ``(text, status, error)``."""
+    dropping one leading byte-order mark. ``(text, status, error)``. With
+    ``cut`` the data may end in the middle of a character, which is dropped."""
     if data is None:
         return None, "bad_encoding", "no bytes"
     data = bytes(data)
     enc = declared_encoding(data)
     try:
-        text = data.decode(enc)
+        text = codecs.getincrementaldecoder(enc)().decode(data) if cut else data.decode(enc)
         text.encode("utf-8")  # some codecs let through halves of surrogate pairs
     except LookupError:  # unknown, or a codec that isn't for text
         return None, "bad_encoding", f"unknown encoding {enc}"
