@@ -1,9 +1,12 @@
 """Near-duplicates and benchmark passages against brute force; the pipeline."""
 
+import itertools
 import random
 import re
+import time
 
 import corpus_pipeline
+import numpy as np
 import pytest
 from odd_texts import prose
 
@@ -102,6 +105,57 @@ def test_passages_are_found_despite_substitutions(spark):
     assert {r["first_word"] for r in got if r["doc_id"] < 105} == {30}
 
 
+def accepted_patterns(n):
+    """Which of ``n`` words are equal, for every overlap that is accepted: a
+    whole item below 13 words begins and ends in equal ones. Of a longer overlap
+    than 25 words, one half is accepted too."""
+    inner = range(1, n - 1) if n < decontaminate.LEAST_WORDS else range(n)
+    for places in itertools.combinations(inner, int(n * (1 - decontaminate.LEAST_EQUAL) + 1e-9)):
+        yield sum(1 << i for i in range(n) if i not in places)
+
+
+@pytest.mark.parametrize("n", range(8, 26))
+def test_masks_hit_every_accepted_overlap(n):
+    patterns = np.array(list(accepted_patterns(n)))
+    hit = np.zeros(len(patterns), bool)
+    for mask in decontaminate.MASKS:
+        for at in range(n - len(mask) + 1):
+            hit |= (patterns >> at) & int(mask, 2) == int(mask, 2)
+    assert hit.all()
+
+
+def test_overlaps_equal_laying_items_everywhere():
+    rnd = random.Random(6)
+    words = lambda n: [rnd.choice("abcdefgh") * 3 for _ in range(n)]
+    items, texts = [words(rnd.randrange(5, 40)) for _ in range(12)], []
+    for _ in range(60):
+        copy = [w if rnd.random() < 0.85 else "new" for w in rnd.choice(items)]
+        texts.append(words(rnd.randrange(20)) + copy + words(rnd.randrange(20)))
+    hashed = [decontaminate.word_hashes(" ".join(i)) for i in items]
+    index = decontaminate.SeedIndex(list(range(len(items))), hashed)
+    for text, found in zip(texts, index.overlaps([" ".join(t) for t in texts])):
+        mine, expected = decontaminate.word_hashes(" ".join(text)), {}
+        for i, item in enumerate(hashed):
+            laid = [decontaminate.best_stretch(mine, item, by) for by in range(-len(item), len(text))] if len(item) >= 8 else []
+            if any(laid):
+                expected[i] = max(o[1:] for o in laid if o)
+        assert {i: overlap for i, _, *overlap in found} == {i: list(o) for i, o in expected.items()}
+
+
+def test_repeated_words_take_little_time():
+    index = decontaminate.SeedIndex([1], [decontaminate.word_hashes("la " * 1_000)])
+    started = time.time()
+    assert index.overlaps(["la " * 10_000, "la " * 500]) == [[(1, 0, 1000, 1000)], [(1, 0, 500, 500)]]
+    assert time.time() - started < 5
+
+
+def test_short_items_on_request(spark):
+    docs = spark.createDataFrame([(1, "so it said three short words here")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Three short words"), (8, "")], "item_id long, text string")
+    assert decontaminate.find_overlaps(docs, items).count() == 0
+    assert [tuple(r) for r in decontaminate.find_overlaps(docs, items, shortest=3).collect()] == [(1, 7, 3, 3, 3)]
+
+
 def test_overlaps_of_odd_rows(odd_docs, no_docs, spark):
     items = spark.createDataFrame([(1, prose(1, 60)), (None, prose(3, 60)), (2, None)], "item_id long, text string")
     got = decontaminate.find_overlaps(odd_docs, items).collect()
