@@ -1,6 +1,7 @@
 """Operator options beyond the registered jobs' settings, against brute
 force, plus round-trip properties."""
 
+import time
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
@@ -153,3 +154,20 @@ def test_ancestors_with_deep_and_shallow_documents(spark):
     assert got[(2, 3)] == ([0, 1, 2], "/a/b/c")
     sub = N.extract_subtrees(nodes, F.col("name") == "d30").collect()
     assert sorted(r.new_depth for r in sub) == list(range(11))
+
+
+def test_one_very_deep_document_costs_little(spark):
+    n = 2_000
+    deep = "".join(f"<d{i}>" for i in range(n)) + "x" + "".join(f"</d{i}>" for i in reversed(range(n)))
+    docs = spark.createDataFrame([(1, 1, deep)] + [(i, 1, "<a><b><c/></b></a>") for i in range(2, 20)], "msg_id bigint, revision int, xml string")
+    nodes = N.shred_documents(docs, N.DOC_KEYS, "xml").cache()
+    started = time.time()
+    rows = N.with_ancestors(nodes).collect()
+    assert time.time() - started < 40
+    found = {(r["msg_id"], r["node_id"]): r for r in rows}
+    assert len(found) == n + 18 * 3
+    assert found[1, n]["ancestors"] == list(range(n)) and found[1, n]["path"] == "".join(f"/d{i}" for i in range(n))
+    assert found[5, 3]["ancestors"] == [0, 1, 2] and found[5, 3]["path"] == "/a/b/c"
+    copies = N.extract_subtrees(nodes, F.col("name").isin("d1990", "b")).filter("msg_id < 3").collect()
+    assert sorted((r["msg_id"], r["new_node_id"], r["new_parent_id"]) for r in copies if r["msg_id"] == 2) == [(2, 0, None), (2, 1, 0)]
+    assert [r["new_depth"] for r in sorted(copies, key=lambda r: r["new_node_id"]) if r["msg_id"] == 1] == list(range(11))

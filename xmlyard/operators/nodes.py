@@ -273,8 +273,9 @@ def max_depth(nodes: DataFrame) -> int:
     return int(d or 0)
 
 
-# Array sizes used for per-node ancestor slots, chosen per document.
-DEPTH_TIERS = (4, 16, 64, 256, 1024)
+# Array sizes used for per-node ancestor slots, chosen per document. Deeper
+# documents are walked instead, since each slot is a column of its own.
+DEPTH_TIERS = (4, 16, 64)
 
 
 def _levels_for(nodes: DataFrame, levels: int, exprs: dict[str, Column], keys) -> DataFrame:
@@ -288,6 +289,26 @@ def _levels_for(nodes: DataFrame, levels: int, exprs: dict[str, Column], keys) -
     return out
 
 
+def _levels_by_walk(nodes: DataFrame, exprs: dict[str, Column], keys) -> DataFrame:
+    """The same arrays from one walk through each document in order, which keeps
+    the values of the open nodes. The time follows the arrays' own length."""
+    kept, names = nodes.columns, list(exprs)
+    own = nodes.withColumns({f"_own{name}": expr for name, expr in exprs.items()})
+    schema = T.StructType(
+        [nodes.schema[c] for c in kept] + [T.StructField(name, T.ArrayType(own.schema[f"_own{name}"].dataType)) for name in names]
+    )
+    last: dict = {}
+
+    def walk(row):
+        document = [row[k] for k in keys]
+        if last.get("document") != document:
+            last.update(document=document, open=[])
+        last["open"][row["depth"] :] = [[row[f"_own{name}"] for name in names]]
+        yield (*(row[c] for c in kept), *map(list, zip(*last["open"])))
+
+    return map_rows(own.repartition(*keys).sortWithinPartitions(*keys, "open_seq"), walk, schema)
+
+
 def ancestor_levels(
     nodes: DataFrame, exprs: dict[str, Column], keys=DOC_KEYS, levels: int | None = None
 ) -> DataFrame:
@@ -301,14 +322,17 @@ def ancestor_levels(
 
     Array sizes follow each document's own depth: documents are grouped
     into tiers (``DEPTH_TIERS``) by their deepest node, so one deep
-    document does not make every node of the corpus carry its depth. With
+    document does not make every node of the corpus carry its depth, and those
+    deeper than all tiers are walked (``_levels_by_walk``). With
     ``levels`` every document gets ``levels + 1`` slots instead.
     """
     keys = list(keys)
     if levels is not None:
         return _levels_for(nodes, levels, exprs, keys)
     deepest = max_depth(nodes)
-    tiers = [t for t in DEPTH_TIERS if t < deepest] + [max(deepest, DEPTH_TIERS[0])]
+    tiers = [t for t in DEPTH_TIERS if t < deepest]
+    if deepest <= DEPTH_TIERS[-1]:
+        tiers.append(max(deepest, DEPTH_TIERS[0]))
     if len(tiers) == 1:
         return _levels_for(nodes, tiers[0], exprs, keys)
     marked = nodes.withColumn("_doc_depth", F.max("depth").over(Window.partitionBy(*keys)))
@@ -317,6 +341,8 @@ def ancestor_levels(
         part = marked.filter((F.col("_doc_depth") > low) & (F.col("_doc_depth") <= tier))
         parts.append(_levels_for(part, tier, exprs, keys).drop("_doc_depth"))
         low = tier
+    if deepest > low:
+        parts.append(_levels_by_walk(marked.filter(F.col("_doc_depth") > low).drop("_doc_depth"), exprs, keys))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from xml.parsers import expat
 
 BOM = "﻿"
@@ -438,6 +439,71 @@ def parse_tree(text: str, keep_open: int | None = None) -> list[_El]:
     return tops
 
 
+def element(name: str, children: list[_El]) -> _El:
+    made = _El(name, [])
+    made.children = children
+    return made
+
+
+def stream_elements(chunks: Iterable[bytes], level: int) -> Iterator[_El]:
+    """The elements at depth ``level`` of a UTF-8 document that arrives in
+    chunks, each when it is complete. What is above them is not kept."""
+    p, stack, complete = _parser(), [], []
+
+    def start(name, attrs):
+        el = _El(name, attrs)
+        if len(stack) > level:
+            stack[-1].children.append(el)
+        stack.append(el)
+
+    def end(name):
+        el = stack.pop()
+        if len(stack) == level:
+            complete.append(el)
+
+    def chars(data):
+        if len(stack) > level:
+            stack[-1].texts.append(data)
+
+    p.StartElementHandler = start
+    p.EndElementHandler = end
+    p.CharacterDataHandler = chars
+    for chunk in chunks:
+        p.Parse(chunk, False)
+        yield from complete
+        complete.clear()
+    p.Parse(b"", True)
+
+
+_TAG = re.compile(rb"""<(?:[^"'>]|"[^"]*"|'[^']*')*+>""")
+
+
+def element_markup(text: str, path: list[str]) -> list[tuple[dict[str, str], str]]:
+    """Attributes and markup, from start tag to end tag as written, of every
+    element at a path of names. Raises ``XmlReject`` for a malformed text."""
+    text = without_declarations(text.removeprefix(BOM))
+    data, p, names, found = text.encode("utf-8"), _parser(), [], []
+
+    def start(name, attrs):
+        names.append(name)
+        if names == path:
+            found.append((dict(zip(attrs[::2], attrs[1::2])), p.CurrentByteIndex))
+
+    def end(name):
+        if names == path:
+            attrs, begin = found[-1]
+            tag = _TAG.match(data, begin)
+            if not tag[0].endswith(b"/>"):
+                tag = _TAG.match(data, p.CurrentByteIndex)
+            found[-1] = attrs, data[begin : tag.end()].decode("utf-8")
+        names.pop()
+
+    p.StartElementHandler = start
+    p.EndElementHandler = end
+    _run(p, text)
+    return found
+
+
 def elements_at(tops: list[_El], path: list[str]) -> list[_El]:
     """All elements at a path of names from the top level, in document order."""
     found, level = [], tops

@@ -11,15 +11,14 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..session import materialize
+from ..storage import open_file
 from . import containers as C
 from .batches import map_rows
 
@@ -30,15 +29,6 @@ ENTRIES = "path string, member_index int, name string, offset long, compressed l
 MEMBERS = "path string, member_index int, name string, length long, crc32 long, status string, content binary"
 
 
-def open_file(path: str) -> pa.NativeFile:
-    """A stored file to read anywhere in it. Executors reach the storage through
-    Arrow: mounted folders, S3, Google Cloud Storage or HDFS."""
-    if path.startswith(("/", "file:")):
-        return fs.LocalFileSystem().open_input_file("/" + path.removeprefix("file:").lstrip("/"))
-    store, place = fs.FileSystem.from_uri(quote(path, safe=":/@"))
-    return store.open_input_file(place)
-
-
 class FileRange:
     """A range of an open file that is read where it is sliced."""
 

@@ -23,9 +23,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ..operators import xmldoc
 from ..operators.records import RecordSpec, typed
 from ..session import materialize
+from ..storage import open_file
 from .batches import map_rows
 from .files import declared_encoding
-from .large_archives import open_file
 
 RANGE_BYTES = 16 << 20
 SLICE = 1 << 16
