@@ -111,6 +111,19 @@ def test_shards_are_even_and_hold_copies_together(spark):
     assert len(where[texts[-1]]) == 4  # a third of all rows is one text
 
 
+def test_copies_that_fit_into_a_shard_stay_together(spark):
+    texts = [prose(1, 900)] * 2 + [prose(2, 300)] * 5 + [""] * 400 + [prose(10 + i, 30) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sharding.assign_shards(docs.withColumn("size", sharding.text_size()), sharding.plan_packing(docs, 4)).collect()
+    where, sizes = defaultdict(set), Counter()
+    for r in rows:
+        where[r["text"]].add(r["shard"])
+        sizes[r["shard"]] += r["size"]
+    assert sum(len(t) for t in texts[:2]) > sum(sizes.values()) / 16
+    assert all(len(shards) == 1 for shards in where.values()) and slots_have_no_gap(rows)
+    assert max(sizes.values()) - min(sizes.values()) <= 0.03 * np.mean(list(sizes.values()))
+
+
 def test_shards_of_odd_rows(odd_docs, no_docs):
     rows = sharding.assign_shards(odd_docs, sharding.plan_packing(odd_docs, 3)).collect()
     assert len(rows) == odd_docs.count() and slots_have_no_gap(rows)

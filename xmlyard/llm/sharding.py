@@ -19,8 +19,6 @@ from ..session import read_table
 
 #: Cells for each shard. A cell is the smallest thing that is placed.
 CELLS = 512
-#: Copies of a text go apart only if they fill more than this part of a shard.
-TOGETHER = 0.25
 #: What counts when choosing a shard: bytes, tokens, rows.
 WEIGHTS = (1.0, 0.1, 0.1)
 
@@ -78,8 +76,8 @@ def plan_packing(docs: DataFrame, shards: int, text: str = "text", key: str = "d
 
     A text whose copies hold more than one part in ``shards * cells`` of all
     bytes or rows is a cell of its own, numbered in parts by ``key``. Copies
-    stay in one shard unless they would fill a quarter of it; then the parts
-    are placed one by one. What comes to the driver is a row for each part.
+    stay in one shard unless they hold more bytes than a shard has room for;
+    then the parts are placed one by one. What comes to the driver is a row for each part.
     """
     spark, n_cells = docs.sparkSession, shards * cells
     groups = docs.groupBy(F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("__text_hash")).agg(
@@ -96,9 +94,8 @@ def plan_packing(docs: DataFrame, shards: int, text: str = "text", key: str = "d
         ).collect()
     )
     sizes = np.array([r[2:] for r in found], float).reshape(-1, 3)
-    limit = TOGETHER / shards * sizes[:, [0, 2]].sum(0)
-    whole = {c: sizes[[i for i, _ in rows], :].sum(0) for c, rows in groupby(enumerate(found), lambda x: x[1][0])}
-    apart = {c for c, total in whole.items() if (total[[0, 2]] > limit).any()}
+    room = sizes[:, 0].sum() / shards
+    apart = {cell for cell, parts in groupby(found, lambda r: r[0]) if sum(r[2] for r in parts) > room}
     units = {unit: i for i, unit in enumerate(dict.fromkeys((r[0], r[1] if r[0] in apart else -1) for r in found))}
     unit = np.array([units[r[0], r[1] if r[0] in apart else -1] for r in found], np.int64)
     unit_sizes = np.column_stack([np.bincount(unit, sizes[:, k], len(units)) for k in range(3)])
