@@ -27,6 +27,8 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LONGEST = 8
 #: Grams seen less often than this say nothing about other URLs.
 LEAST_SEEN = 2
+#: Distinct URLs whose grams one task takes apart.
+TASK_URLS = 4_000
 #: A symbol's likelihood before any was seen.
 EVEN = 1 / 256
 #: Evidence that a longer context needs to count as much as the shorter one.
@@ -121,7 +123,9 @@ def judge_urls(urls: DataFrame, url: str = "url", rules: dict[str, str] | None =
         ruled = F.when(F.col("rule") == rule, verdict).otherwise(ruled)
     judged = judged.withColumn("__ruled", ruled)
     known = judged.filter(F.col(url).isNotNull()).groupBy(F.col(url).alias("url")).agg(F.first("__ruled").alias("ruled"), F.count("*").alias("copies"))
-    distinct = materialize(known).withColumn("symbols", symbols("url"))
+    known = materialize(known)
+    # URLs are short but have hundreds of grams each, so Spark's own partitions would be too few
+    distinct = known.repartition(1 + known.count() // TASK_URLS, "url").withColumn("symbols", symbols("url"))
     labelled = distinct.filter("ruled IS NOT NULL").withColumn("accepted", F.col("ruled") == "allow")
     scores = materialize(likelihoods(distinct, materialize(gram_weights(labelled)))).toDF("__url", "likelihood")
     small = if_small(scores, F.octet_length("__url") + 32)
