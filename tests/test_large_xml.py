@@ -11,7 +11,7 @@ SPEC = RecordSpec(("event",), (
     ColumnSpec("id", ("event", "@id"), "bigint"), ColumnSpec("note", ("event", "note"), "string"), ColumnSpec("inner", ("event", "event", "@id"), "string"),
 ))
 BITS = [
-    "text", "é中", " > ", "<!-- </event> -->", "<!-- <event id='9'> -- -->".replace(" -- ", " "), "<![CDATA[</event><event id='8'>]]>", "<![CDATA[-->]]>",
+    "text", "é中", " > ", "<!-- </event> -->", "<!-- <event id='9'> -->", "<![CDATA[</event><event id='8'>]]>", "<![CDATA[-->]]>",
     "<?pi </event> ?>", "<note a='>' b=\"/>\">n<b/></note>", "<event id='inner'/>", "<event id='in'>deep</event>", "<note><![CDATA[]]]]></note>", "--&gt; ?&gt;",
 ]
 
