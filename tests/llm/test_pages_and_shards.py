@@ -81,6 +81,25 @@ def test_short_pages_and_copies_lose_the_site_menu(spark):
     assert {r["cut_lines"] for r in got} == {1}
 
 
+def test_a_site_of_short_pages_loses_its_menu(spark):
+    menu = "Home | Products | About us\nShop | Blog | Contact\nImprint and privacy notice"
+    bodies = [f"{word} page {i}" for i, word in enumerate(prose(5, 200).split())]
+    rows = [(i, f"{menu}\n{body}", "s") for i, body in enumerate(bodies)]
+    got = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: (r["text"], r["cut_lines"]) for r in got} == {i: (body, 3) for i, body in enumerate(bodies)}
+
+
+def test_near_copies_keep_their_text(spark):
+    texts = []
+    for i in range(60):
+        words = re.split("( |\n)", prose(7, 120))
+        words[i * 4] = f"changed{i}"
+        texts.append("".join(words))
+    rows = [(i, f"Home | Contact\n{t}", "s") for i, t in enumerate(texts + [prose(100 + i, 60) for i in range(80)])]
+    got = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(r["text"] == rows[r["doc_id"]][1].partition("\n")[2] for r in got)
+
+
 def test_boilerplate_over_odd_rows(odd_docs, no_docs):
     got = boilerplate.drop_boilerplate(odd_docs)
     assert sorted(got.columns) == sorted(odd_docs.columns)

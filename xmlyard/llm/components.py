@@ -7,34 +7,48 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 
+#: A node with more than this share of all links is joined without a shuffle,
+#: so that its links stay spread over tasks.
+HOT_SHARE = 0.001
+
 
 def _lowest_neighbour(edges: DataFrame) -> DataFrame:
-    """``u, low``: the lowest of each node and its neighbours."""
-    return edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("low"))
+    """``u, low, links``: the lowest of each node and its neighbours."""
+    return edges.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("links")).select("u", F.least("u", "m").alias("low"), "links")
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
     return edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
 
 
+def _with_lowest(edges: DataFrame, low: DataFrame, most_links: float) -> DataFrame:
+    """``edges`` with the ``low`` of their node ``u``. Few nodes can have more
+    than ``most_links`` links; these are sent to every task."""
+    hot = F.broadcast(low.filter(F.col("links") > most_links).drop("links"))
+    rest = edges.join(hot.select("u"), "u", "left_anti").join(low.filter(F.col("links") <= most_links).drop("links"), "u")
+    return edges.join(hot, "u").unionByName(rest)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id, component`` for every node of ``edges`` (columns ``u``, ``v``):
-    the lowest id that can be reached from it.
+    the lowest id that can be reached from it. Edges with a NULL end are left out.
 
     Alternates two steps until nothing changes: every node links its higher
     neighbours to its lowest one, then its lower neighbours and itself. Both
     keep the components and end in one star per component, after a number
-    of rounds that grows with the logarithm of the graph. Joins are on node
-    ids, so a node with very many links can be split over tasks.
+    of rounds that grows with the logarithm of the graph. The centre of a star
+    may hold most links of the graph: such nodes, at most 2 / ``HOT_SHARE`` of
+    them, are joined by a broadcast, all others by a shuffle on the node.
     """
     stars = materialize(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u > v").distinct())
     before = _fingerprint(stars)
-    while True:
+    while before[0]:
+        most = before[0] * HOT_SHARE
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        higher = both.join(_lowest_neighbour(both), "u").filter("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        large = higher.filter("u > v").distinct()
+        higher = _with_lowest(both, _lowest_neighbour(both), most).filter("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        large = materialize(higher.filter("u > v").distinct())
         low = _lowest_neighbour(large)
-        linked = large.join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).filter("u > v")
+        linked = _with_lowest(large, low, most).select(F.col("v").alias("u"), F.col("low").alias("v")).filter("u > v")
         stars = materialize(linked.unionByName(low.select("u", F.col("low").alias("v"))).distinct())
         now = _fingerprint(stars)
         if now == before:
