@@ -52,6 +52,17 @@ def test_remove_scopes(spark):
     assert [n[1] for n in names(edits.remove_nodes(nodes, hit, "node"))] == ["", "r", "z"]
 
 
+def test_remove_children_of_odd_documents(spark):
+    # made-up documents: matches inside matches, one without a key, one given twice, one without text
+    docs = spark.createDataFrame(
+        [(None, 1, "<r><y>t<y><a/></y></y><!--c--><y/></r>"), (2, 1, "<y><y>t</y><z/></y>"), (2, 1, "<y><y>t</y><z/></y>"),
+         (3, 1, None)], "msg_id bigint, revision int, xml string")
+    left = edits.remove_nodes(N.shred_documents(docs), F.col("name") == "y", "children")
+    assert sorted((r.msg_id or 0, r.open_seq, r.kind, r.name) for r in left.collect()) == [
+        (0, 0, "document", ""), (0, 1, "element", "r"), (0, 2, "element", "y"), (0, 10, "comment", ""), (0, 12, "element", "y"),
+        (2, 0, "document", ""), (2, 0, "document", ""), (2, 1, "element", "y"), (2, 1, "element", "y")]
+
+
 def test_attribute_scopes_and_positions(spark):
     nodes = shred(spark, '<r a="1" b="2" c="3"/>').filter("kind = 'element'")
     def attrs(df):

redact_and_reserialize: blank matches in one pass over the nodes

Symptom: Blanking the notes sent every node through a shuffle twice, once as a child and once as a parent.
Evidence: For 0.03 GB of messages the job wrote 464 MB of shuffle data and read 529 MB; its plan had 5 exchanges and 8 sorts.
Fix: remove_nodes with scope "children" no longer pairs nodes with their parents. What lies inside a match opens after it and before its end, so one running maximum per document finds it, as for scope "node".
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1419 -> 1041 s, shuffle 4.67 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 47 -> 42 s, peak JVM execution memory of a task 478 -> 185 MB; at 6 GB of input CPU 6463 -> 4807 s, shuffle 27.96 -> 17.03 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 51 -> 45 s, peak JVM execution memory of a task 2047 -> 738 MB; with hot keys, at 1 GB of input CPU 1257 -> 1045 s, shuffle 4.67 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 39 -> 44 s, peak JVM execution memory of a task 478 -> 185 MB.

@@ -85,13 +85,20 @@ def remove_nodes(nodes: DataFrame, where: Column, scope: str = "node", keys=DOC_
 
     A node goes when some removed node opened before it closes after it
     opens: one running ``max(close_seq)`` of the removed nodes per document.
+    For ``children`` the maximum is over the matches that opened earlier, so
+    what lies inside a match goes and the match stays.
     Remaining rows keep every column (numbering gaps are allowed).
     """
     keys = list(keys)
     marked = nodes.withColumn("_hit", _cond(where))
+    in_order = Window.partitionBy(*keys).orderBy("open_seq")
+    w = in_order.rowsBetween(Window.unboundedPreceding, 0)
     if scope == "node":
         target = marked.withColumn("_target", F.col("_hit"))
-    else:
+    elif scope == "children":
+        target = marked.withColumn("_target", F.col("_hit"))
+        w = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    elif scope in ("first_child", "last_child"):
         # Each node meets its parent in a window over (document, parent id):
         # the parent, keyed by its own id, passes on whether it matched.
         as_parent = marked.select(*keys, F.col("node_id").alias("_id"), F.col("_hit").alias("_ph"), F.lit(True).alias("_p"))
@@ -103,15 +110,11 @@ def remove_nodes(nodes: DataFrame, where: Column, scope: str = "node", keys=DOC_
             .filter(~F.col("_p"))
             .drop("_id", "_ph", "_p")
         )
-        if scope == "children":
-            target = t.withColumn("_target", F.col("_phit"))
-        elif scope in ("first_child", "last_child"):
-            order = F.col("open_seq") if scope == "first_child" else F.desc("open_seq")
-            rn = F.row_number().over(Window.partitionBy(*keys, "parent_id").orderBy(order))
-            target = t.withColumn("_target", F.col("_phit") & (rn == 1))
-        else:
-            raise ValueError(f"unknown scope {scope!r}")
-    w = Window.partitionBy(*keys).orderBy("open_seq").rowsBetween(Window.unboundedPreceding, 0)
+        order = F.col("open_seq") if scope == "first_child" else F.desc("open_seq")
+        rn = F.row_number().over(Window.partitionBy(*keys, "parent_id").orderBy(order))
+        target = t.withColumn("_target", F.col("_phit") & (rn == 1))
+    else:
+        raise ValueError(f"unknown scope {scope!r}")
     reach = F.max(F.when(F.col("_target"), F.col("close_seq"))).over(w)
     kept = target.withColumn("_reach", reach).filter(F.col("_reach").isNull() | (F.col("_reach") < F.col("open_seq")))
     return kept.drop("_hit", "_phit", "_target", "_reach")
