@@ -23,26 +23,25 @@ def serialize_nodes(nodes: DataFrame, keys=DOC_KEYS, text_quotes: bool = False)
     """One XML text per document. ``text_quotes`` also escapes quote
     characters in element text (the default escapes ``& < >`` only)."""
     keys = list(keys)
-    # Every node appears under its own id, and once more as a child mark
-    # under its parent's id; one window over (document, id) then gives each
-    # node its number of children and its first child, without a join.
-    cols = ["node_id", "parent_id", "open_seq", "close_seq", "depth", "kind", "name", "value", "attrs"]
-    own = nodes.select(*keys, *cols, F.col("node_id").alias("_id"), F.lit(True).alias("_self"))
-    marks = nodes.filter(F.col("parent_id").isNotNull()).select(
-        *keys, *[F.lit(None).cast(nodes.schema[c].dataType).alias(c) for c in cols if c not in ("open_seq", "kind", "value")],
-        "open_seq", "kind", "value", F.col("parent_id").alias("_id"), F.lit(False).alias("_self"),
+    # Every node stands under its parent's id as a child and, unless it is text,
+    # under its own id as well. One window over (document, id) then gives a
+    # node its number of children and its first child, and a text the number of
+    # children of its parent. Both rows come from one, so that the table is
+    # shuffled once. Text prints from its row as a child, all else from its own.
+    own = F.col("_own")
+    is_text = F.col("kind").eqNullSafe("data")
+    prints = own | is_text
+    rows = (
+        nodes.select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("_own"))
+        .filter(~(own & is_text))
+        .select(
+            *keys, "_own", "kind", "open_seq", F.when(own, F.col("node_id")).otherwise(F.col("parent_id")).alias("_id"),
+            *[F.when(prints, F.col(c)).alias(c) for c in ("close_seq", "depth", "name", "value", "attrs")],
+        )
     )
     per_id = Window.partitionBy(*keys, "_id")
-    child = ~F.col("_self")
-    n_children = F.count(F.when(child, F.lit(1))).over(per_id)
-    first_child = F.min_by(F.when(child, F.struct("kind", "value")), F.when(child, F.col("open_seq"))).over(per_id)
-    n = (
-        own.unionByName(marks)
-        .select("*", n_children.alias("_count"), first_child.alias("_first"))
-        .filter(F.col("_self"))
-        .withColumn("_n", F.when(F.col("_count") > 0, F.col("_count")))
-        .withColumn("_siblings", F.count(F.lit(1)).over(Window.partitionBy(*keys, "parent_id")))
-    )
+    first_child = F.min_by(F.when(~own, F.struct("kind", "value")), F.when(~own, F.col("open_seq"))).over(per_id)
+    n = rows.select("*", F.count(F.when(~own, F.lit(1))).over(per_id).alias("_n"), first_child.alias("_first")).filter(prints)
 
     indent = F.repeat(F.lit("\t"), F.greatest(F.col("depth") - 1, F.lit(0)))
     attrs = F.array_join(
@@ -53,7 +52,7 @@ def serialize_nodes(nodes: DataFrame, keys=DOC_KEYS, text_quotes: bool = False)
         return escape_text(c, quotes=text_quotes)
 
     kind = F.col("kind")
-    childless = F.col("_n").isNull()
+    childless = F.col("_n") == 0
     inline = (F.col("_n") == 1) & (F.col("_first.kind") == "data")
     open_el = F.concat(indent, F.lit("<"), F.col("name"), attrs)
     opening = (
@@ -61,7 +60,7 @@ def serialize_nodes(nodes: DataFrame, keys=DOC_KEYS, text_quotes: bool = False)
         .when((kind == "element") & inline,
               F.concat(open_el, F.lit(">"), esc(F.col("_first.value")), F.lit("</"), F.col("name"), F.lit(">\n")))
         .when(kind == "element", F.concat(open_el, F.lit(">\n")))
-        .when((kind == "data") & (F.col("_siblings") == 1), F.lit(None))
+        .when((kind == "data") & (F.col("_n") == 1), F.lit(None))
         .when(kind == "data", F.concat(indent, esc(F.col("value")), F.lit("\n")))
         .when(kind == "cdata", F.concat(indent, F.lit("<![CDATA["), F.col("value"), F.lit("]]>\n")))
         .when(kind == "comment", F.concat(indent, F.lit("<!--"), F.col("value"), F.lit("-->\n")))
