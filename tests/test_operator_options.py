@@ -39,6 +39,19 @@ def test_insert_first_and_last_child(spark):
     same_tree(last, "<r><y>t<n>1</n></y><y><n>1</n></y></r>")
 
 
+def test_insert_into_odd_documents(spark):
+    # made-up documents: one without a key, one given twice, one without text, one without a match
+    docs = spark.createDataFrame(
+        [(None, 1, "<r><y>t</y><y/></r>"), (2, 1, "<r><y/></r>"), (2, 1, "<r><y/></r>"), (3, 1, None), (4, 1, "<r/>")],
+        "msg_id bigint, revision int, xml string")
+    rows = edits.insert_nodes(N.shred_documents(docs), F.col("name") == "y", "<n>1</n>").collect()
+    same_tree([r for r in rows if r.msg_id is None], "<r><n>1</n><y>t</y><n>1</n><y/></r>")
+    same_tree([r for r in rows if r.msg_id == 4], "<r/>")
+    # Rows of the same node become one; each of them gets its copy of the fragment.
+    assert sorted(r.node_id for r in rows if r.msg_id == 2) == [0, 1, 2, 3, 4, 5, 6]
+    assert {r.msg_id for r in rows} == {None, 2, 4}
+
+
 def test_remove_scopes(spark):
     nodes = shred(spark, "<r><y>t<a/><b>u</b></y><z/></r>")
     hit = F.col("name") == "y"

insert_nodes: make all events of a node from one row

Symptom: Inserting a fragment sent the node table through a shuffle once for the nodes' starts, once for their ends and once for the insertion points, and ran the numbering twice, for old and for new nodes.
Evidence: For 0.03 GB of messages the job wrote 335 MB of shuffle data and read 373 MB, with 7 exchanges; a task held up to 369 MB.
Fix: Starts, ends and insertion points now come from each node's row after one shuffle, and one numbering serves old and new nodes. Attributes no longer travel when the caller doesn't use them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1060 -> 1108 s, shuffle 3.38 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 38 -> 43 s, peak JVM execution memory of a task 218 -> 185 MB; at 6 GB of input CPU 4941 -> 5071 s, shuffle 20.25 -> 13.90 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 42 -> 47 s, peak JVM execution memory of a task 1141 -> 772 MB; with hot keys, at 1 GB of input CPU 1106 -> 966 s, shuffle 3.38 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 40 -> 37 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -154,28 +154,25 @@ def insert_nodes(
         "first": F.col("open_seq") + 1,
         "last": F.col("close_seq"),
     }[position]
-    node_struct = F.struct(*[F.col(c) for c in NODE_NAMES if c not in ("open_seq", "close_seq")])
-    marked = nodes.withColumn("_hit", _cond(where))
-    opens = marked.select(*keys, "node_id", F.col("open_seq").alias("_s"), F.lit(1).alias("_ord"),
-                          F.lit("o").alias("_w"), node_struct.alias("_node"))
-    closes = marked.select(*keys, "node_id", F.col("close_seq").alias("_s"), F.lit(1).alias("_ord"),
-                           F.lit("c").alias("_w"))
-    points = marked.filter("_hit").select(
-        *keys, point.alias("_s"), F.lit(0).alias("_ord"), F.lit("p").alias("_w"),
-        F.col("node_id").alias("_anchor"), F.col("parent_id").alias("_anchor_parent"),
-        F.col("depth").alias("_anchor_depth"),
+    # Every node gives a start and an end event, and every match an insertion
+    # point, all made from the node's one row, so that the table is shuffled
+    # once. Only the start event keeps the node's content.
+    event = F.col("_event")
+    at_point = event == "point"
+    events = (
+        nodes.withColumn("_hit", _cond(where))
+        .select("*", F.explode(F.array(F.lit("open"), F.lit("close"), F.lit("point"))).alias("_event"))
+        .filter(~at_point | F.col("_hit"))
+        .select(
+            *keys, "_event", "node_id", "parent_id", "depth",
+            F.when(at_point, point).when(event == "open", F.col("open_seq")).otherwise(F.col("close_seq")).alias("_s"),
+            F.when(at_point, 0).otherwise(1).alias("_ord"),
+            *[F.when(event == "open", F.col(c)).alias(c) for c in ("kind", "name", "value", "attrs")],
+        )
     )
-    stream = opens.unionByName(closes, allowMissingColumns=True).unionByName(points, allowMissingColumns=True)
     run = Window.partitionBy(*keys).orderBy("_s", "_ord").rowsBetween(Window.unboundedPreceding, 0)
-    stream = stream.withColumn("_c", F.sum(F.when(F.col("_ord") == 0, 1).otherwise(0)).over(run))
-    stream = stream.withColumn("_max", F.max("node_id").over(Window.partitionBy(*keys)))
-
-    shifted = stream.filter(F.col("_ord") == 1).withColumn("_new", F.col("_s") + 2 * k * F.col("_c"))
-    old = shifted.groupBy(*keys, "node_id").agg(
-        F.first("_node", ignorenulls=True).alias("_node"),
-        F.max(F.when(F.col("_w") == "o", F.col("_new"))).alias("open_seq"),
-        F.max(F.when(F.col("_w") == "c", F.col("_new"))).alias("close_seq"),
-    ).select(*keys, "_node.*", "open_seq", "close_seq")
+    events = events.withColumn("_c", F.sum(F.when(at_point, 1).otherwise(0)).over(run))
+    events = events.withColumn("_max", F.max("node_id").over(Window.partitionBy(*keys)))
 
     lit_frag = F.array(*[
         F.struct(
@@ -190,20 +187,23 @@ def insert_nodes(
     j = F.col("_c") - 1
     base_id = F.col("_max") + 1 + j * k
     start = F.col("_s") + 2 * k * j
+    moved = F.col("_s") + 2 * k * F.col("_c")
     as_child = position in ("first", "last")
-    root_parent = F.col("_anchor") if as_child else F.col("_anchor_parent")
-    root_depth = F.col("_anchor_depth") + (1 if as_child else 0)
-    new = stream.filter(F.col("_ord") == 0).select(*keys, "_c", "_max", "_s", "_anchor", "_anchor_parent",
-                                                   "_anchor_depth", F.explode(lit_frag).alias("f"))
-    new = new.select(
+    root_parent = F.col("node_id") if as_child else F.col("parent_id")
+    root_depth = F.col("depth") + (1 if as_child else 0)
+    new_parent = F.when(F.col("f.rel_parent").isNull(), root_parent).otherwise(base_id + F.col("f.rel_parent"))
+    # An insertion point becomes the fragment's nodes; other events stay one row.
+    rows = events.select("*", F.explode_outer(F.when(at_point, lit_frag)).alias("f")).select(
         *keys,
-        (base_id + F.col("f.rel_id")).alias("node_id"),
-        F.when(F.col("f.rel_parent").isNull(), root_parent).otherwise(base_id + F.col("f.rel_parent")).alias("parent_id"),
-        (start + F.col("f.rel_open")).alias("open_seq"),
-        (start + F.col("f.rel_close")).alias("close_seq"),
-        (root_depth + F.col("f.rel_depth")).cast("int").alias("depth"),
-        F.col("f.kind").alias("kind"), F.col("f.name").alias("name"), F.col("f.value").alias("value"),
-        F.col("f.attrs").alias("attrs"),
+        F.when(at_point, base_id + F.col("f.rel_id")).otherwise(F.col("node_id")).alias("node_id"),
+        F.when(at_point, new_parent).otherwise(F.col("parent_id")).alias("parent_id"),
+        F.when(at_point, start + F.col("f.rel_open")).when(event == "open", moved).alias("open_seq"),
+        F.when(at_point, start + F.col("f.rel_close")).when(event == "close", moved).alias("close_seq"),
+        F.when(at_point, (root_depth + F.col("f.rel_depth")).cast("int")).otherwise(F.col("depth")).alias("depth"),
+        *[F.when(at_point, F.col(f"f.{c}")).otherwise(F.col(c)).alias(c) for c in ("kind", "name", "value", "attrs")],
     )
-    cols = keys + NODE_NAMES
-    return old.select(*cols).unionByName(new.select(*cols))
+    content = ("parent_id", "depth", "kind", "name", "value", "attrs")
+    return rows.groupBy(*keys, "node_id").agg(
+        F.max("open_seq").alias("open_seq"), F.max("close_seq").alias("close_seq"),
+        *[F.first(c, ignorenulls=True).alias(c) for c in content],
+    ).select(*keys, *NODE_NAMES)
