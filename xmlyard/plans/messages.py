redact_and_reserialize, insert_nodes, serialize_nodes: keep tasks small

Symptom: With a single shuffle left, Spark merged its partitions by compressed size, so the sorts after it ran in few, large tasks.
Evidence: Over 20 times the sf0.1 messages redact_and_reserialize ran its last stage in 8 tasks of up to 639 MB and spilled 49 MB; with several shuffles it had 200 tasks of up to 200 MB.
Fix: The three jobs keep the session's number of shuffle partitions for the node table.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1419 -> 1041 s, shuffle 4.67 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 47 -> 42 s, peak JVM execution memory of a task 478 -> 185 MB; at 6 GB of input CPU 6463 -> 4807 s, shuffle 27.96 -> 17.03 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 51 -> 45 s, peak JVM execution memory of a task 2047 -> 738 MB; with hot keys, at 1 GB of input CPU 1257 -> 1045 s, shuffle 4.67 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 39 -> 44 s, peak JVM execution memory of a task 478 -> 185 MB.

@@ -45,11 +45,11 @@ def message_nodes(spark: SparkSession, folder: str, carry: tuple[str, ...] = ())
     return N.shred_documents(message_documents(messages(spark, folder)), KEYS, "xml", carry)
 
 
-def partitioned_nodes(spark: SparkSession, folder: str) -> DataFrame:
+def partitioned_nodes(spark: SparkSession, folder: str, all_partitions: bool = False) -> DataFrame:
     """The node table partitioned by document, for jobs that make several
     passes over it (union plus aggregate or window). It is parsed once and
     written to the shared folder, anew for each job."""
-    return by_document(materialize(message_nodes(spark, folder)), KEYS)
+    return by_document(materialize(message_nodes(spark, folder)), KEYS, all_partitions)
 
 
 # --------------------------------------------------------------------------
@@ -421,7 +421,7 @@ def nearest_named_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def serialize_message_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    return serialize_nodes(partitioned_nodes(spark, folder))
+    return serialize_nodes(partitioned_nodes(spark, folder, all_partitions=True))
 
 
 def update_nodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -431,7 +431,7 @@ def update_nodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    nodes = partitioned_nodes(spark, folder)
+    nodes = partitioned_nodes(spark, folder, all_partitions=True)
     hit = (F.col("kind") == "element") & (F.col("name") == "props")
     out = edits.insert_nodes(nodes, hit, "<checked>yes</checked>", "before")
     return out.select(*KEYS, "node_id", "parent_id", "open_seq", "close_seq", "depth", "kind", "name", "value")
@@ -470,7 +470,7 @@ def remove_attributes(spark: SparkSession, folder: str) -> DataFrame:
 def redact_and_reserialize(spark: SparkSession, folder: str) -> DataFrame:
     """Blank every note (its descendants go) and drop every comment, then
     print the documents back as XML."""
-    nodes = partitioned_nodes(spark, folder)
+    nodes = partitioned_nodes(spark, folder, all_partitions=True)
     no_notes = edits.remove_nodes(nodes, (F.col("kind") == "element") & (F.col("name") == "note"), "children")
     clean = edits.remove_nodes(no_notes, F.col("kind") == "comment", "node")
     return serialize_nodes(clean)

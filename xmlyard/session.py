@@ -81,7 +81,7 @@ def work_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def by_document(df: DataFrame, keys) -> DataFrame:
+def by_document(df: DataFrame, keys, all_partitions: bool = False) -> DataFrame:
     """Hash-partition a per-document table by its document key.
 
     Nothing is cached beyond the job: a later job reads its tables again and
@@ -92,7 +92,13 @@ def by_document(df: DataFrame, keys) -> DataFrame:
     The node operators are written as such aggregates and windows (a node
     meets its parent or children through a union keyed by id), never as
     joins.
+
+    With ``all_partitions`` Spark keeps ``spark.sql.shuffle.partitions`` of them
+    instead of merging small ones. It merges by compressed size, which gives
+    too large tasks where sorts and windows follow on all columns.
     """
+    if all_partitions:
+        return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
     return df.repartition(*keys)
 
 
